@@ -34,6 +34,12 @@ from sheetmart.sources.tables import (
 )
 
 
+def _raised_message(err: Exception) -> str:
+    text = str(err)
+    start = text.find("[USER_RAISED_EXCEPTION]")
+    return text[start + len("[USER_RAISED_EXCEPTION]"):].split("SQLSTATE")[0].strip() if start >= 0 else text
+
+
 class RefreshStopped(Exception):
     """Raised by a ``stop`` hook to interrupt a refresh part way (used to test restarts)."""
 
@@ -69,7 +75,12 @@ def full_refresh(
         halt(f"staged:{name}")
         return spark.read.schema(spec.schema).parquet(path)
 
-    built = build_model(sheets, load_time, run, materialize=stage)
+    try:
+        built = build_model(sheets, load_time, run, materialize=stage)
+    except Exception as err:
+        if "USER_RAISED_EXCEPTION" in str(err):
+            raise ValidationError(_raised_message(err)) from err
+        raise
     validate(built, MODEL)
     counts = {n: built[n].count() for n in SPECS}
     ensure_namespace(spark, namespace)
