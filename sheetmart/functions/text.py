@@ -77,7 +77,8 @@ def to_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """
     x = _col(c)
     wide = x.try_cast(DecimalType(38, scale))
-    limit = F.lit(10 ** (precision - scale)).cast(DecimalType(38, 0))
+    # Same scale as ``wide``: against decimal(38,0) Spark would round 99999999.99 up first.
+    limit = F.lit(10 ** (precision - scale)).cast(DecimalType(38, scale))
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     return (
         F.when(~finite, F.lit(None).cast(DecimalType(precision, scale)))
