@@ -22,7 +22,7 @@ from sheetmart.functions.text import strip_text
 from sheetmart.operators.clean import q
 from sheetmart.operators.integrity import TableSpec, ValidationError, validate
 from sheetmart.operators.keys import assign_ids, lookup_labels
-from sheetmart.plans.benefits import LOOKUPS, MODEL, SHEETS, SPECS, build_lookup_table, build_model
+from sheetmart.plans.benefits import LOOKUPS, MODEL, SHEETS, SPECS, build_lookup_table, build_model, build_procedure
 from sheetmart.sources.tables import (
     conform,
     ensure_namespace,
@@ -203,6 +203,37 @@ def merge_new_carriers(
     return staged
 
 
+def merge_new_procedures(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    service_type: DataFrame,
+    namespace: str,
+    root: str,
+) -> DataFrame:
+    """Add procedures whose codes the published procedure table lacks.
+
+    ``new_rows`` has the procedure sheet's columns (``cdt_code, procedure_name,
+    service_type``) and is built exactly as the procedure load builds rows, with
+    the given service type lookup.  A code already present is skipped even if its
+    name differs, and existing rows never change.  The merged table is written
+    to a new folder, checked and then published, so a repeat adds nothing.
+    Returns the merged rows with ``source`` = ``existing`` or ``new``.
+    """
+    current = spark.table(f"{quote(namespace)}.{quote('procedure')}")
+    new = build_procedure(new_rows, service_type).join(current.select("cdt_code"), "cdt_code", "left_anti")
+    merged = current.select(*SPECS["procedure"].columns, F.lit("existing").alias("source")).unionByName(
+        new.select(*SPECS["procedure"].columns, F.lit("new").alias("source"))
+    )
+    path = f"{root}/procedure_merge/v-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(path)
+    staged = spark.read.parquet(path)
+    validate({"procedure": conform(staged, SPECS["procedure"]), "service_type": service_type}, [SPECS["procedure"]])
+    final = f"{root}/procedure/v-{uuid.uuid4().hex[:12]}"
+    conform(staged, SPECS["procedure"]).write.mode("errorifexists").parquet(final)
+    publish(spark, SPECS["procedure"], namespace, final)
+    return staged
+
+
 def build_and_publish_lookup(
     spark: SparkSession, sheets: Mapping[str, DataFrame], table: str, namespace: str, root: str
 ) -> DataFrame:

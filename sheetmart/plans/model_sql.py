@@ -114,6 +114,33 @@ SELECT CAST(row_number() OVER (ORDER BY plan_id, cdt_code, network_type_id, serv
 FROM ({BENEFIT_TYPED_SQL})
 """
 
+def _cell_value_sql() -> str:
+    from sheetmart.sources.workbook import NULL_TOKENS
+
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return f"CASE WHEN cell_kind = 'e' OR cell_text IS NULL OR cell_text IN ({tokens}) THEN NULL ELSE cell_text END"
+
+
+UPLOADED_PROCEDURE_ROWS_SQL = f"""
+SELECT max(CASE WHEN column_index = 1 THEN {_cell_value_sql()} END) AS cdt_code,
+       max(CASE WHEN column_index = 2 THEN {_cell_value_sql()} END) AS procedure_name,
+       max(CASE WHEN column_index = 3 THEN {_cell_value_sql()} END) AS service_type
+FROM workbook_cell
+WHERE sheet_name = 'Procedure' AND row_index >= 2 AND column_index IN (1, 2, 3)
+GROUP BY workbook_id, sheet_index, row_index
+"""
+
+# Existing procedures keep their rows; uploaded rows are built like the sheet's and
+# added only for codes the table lacks.
+MERGE_NEW_PROCEDURES_SQL = f"""
+WITH existing AS ({PROCEDURE_SQL}),
+uploaded AS ({PROCEDURE_SQL.replace("FROM procedure_sheet", "FROM (" + UPLOADED_PROCEDURE_ROWS_SQL + ")")})
+SELECT cdt_code, name, service_type_id, 'existing' AS source FROM existing
+UNION ALL
+SELECT cdt_code, name, service_type_id, 'new' AS source FROM uploaded
+WHERE cdt_code NOT IN (SELECT cdt_code FROM existing)
+"""
+
 MODEL_SQL = {
     "carrier": CARRIER_SQL,
     "network_type": NETWORK_TYPE_SQL,

@@ -26,6 +26,7 @@ from sheetmart.plans import benefits as model
 from sheetmart.plans import diagnostics as diag
 from sheetmart.plans import jobs
 from sheetmart.sources import tables as tbl
+from sheetmart.sources import workbook as wb
 
 # The load time every run stamps, so that reruns and comparisons are exact.
 RUN_LOAD_TIME = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
@@ -362,6 +363,26 @@ def merge_new_carriers(spark: SparkSession, folder: str) -> DataFrame:
     return merged
 
 
+def merge_new_procedures(spark: SparkSession, folder: str) -> DataFrame:
+    """Procedure table merged with new codes from uploaded workbooks' 'Procedure' sheets.
+
+    The procedure table is first published from the procedure sheet; then the
+    workbooks' rows (columns 1-3: code, name, service type) are merged twice, the
+    second time adding nothing.
+    """
+    namespace, root = workspace(spark, "merge-procedures")
+    sheets = _sheets(spark, folder, ["procedure_sheet", "service_type_sheet"])
+    service_type = _lookups(sheets, root, ["service_type"])["service_type"]
+    jobs.refresh_one(spark, "procedure", model.build_procedure(sheets["procedure_sheet"], service_type), namespace, root)
+    cells = spark.read.parquet(f"{folder}/workbook_cell.parquet")
+    uploaded = wb.sheet_columns(cells, "Procedure", {1: "cdt_code", 2: "procedure_name", 3: "service_type"})
+    merged = jobs.merge_new_procedures(spark, uploaded, service_type, namespace, root)
+    again = jobs.merge_new_procedures(spark, uploaded, service_type, namespace, root)
+    if again.where(F.col("source") == "new").limit(1).count():
+        raise AssertionError("repeating the procedure merge added rows")
+    return merged
+
+
 def refresh_table(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the published procedure table: invalid rows are refused, valid rows replace it."""
     namespace, root = workspace(spark, "refresh-table")

@@ -245,6 +245,29 @@ def infer_types(cells: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- landing
 
 
+def cell_text_value(cells: DataFrame) -> Column:
+    """A cell's stored text as a value: null for error cells, cells without text and null tokens."""
+    text = F.col("cell_text")
+    return F.when((F.col("cell_kind") == F.lit("e")) | text.isNull() | text.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(text)
+
+
+def sheet_columns(cells: DataFrame, sheet: str, columns: dict[int, str], first_row: int = 2) -> DataFrame:
+    """Rows of every sheet named exactly ``sheet``, with the given column numbers as named text columns.
+
+    One output row per ``(workbook_id, sheet_index, row_index)`` from ``first_row``
+    on that has a cell in any of the columns.  Copies of a cell are equal, so a
+    ``max`` per column picks its value.  Values are the stored text, as
+    :func:`cell_text_value` reads it.
+    """
+    picked = cells.where((F.col("sheet_name") == F.lit(sheet)) & (F.col("row_index") >= first_row)).where(
+        F.col("column_index").isin(*columns)
+    )
+    value = cell_text_value(picked)
+    return picked.groupBy("workbook_id", "sheet_index", "row_index").agg(
+        *[F.max(F.when(F.col("column_index") == F.lit(i), value)).alias(name) for i, name in columns.items()]
+    )
+
+
 def table_name_of(sheet: str) -> str:
     """Sheet name to table name: lower case, each run of non-alphanumerics as ``_``."""
     return re.sub(r"[\W_]+", "_", sheet).lower()

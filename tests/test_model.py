@@ -73,3 +73,14 @@ def test_rebuild_is_identical_under_other_partitioning(spark, data_dir):
     a = model.build_one(sheets, "plan_benefit", LOAD_TIME, run_a)
     b = model.build_one(shuffled, "plan_benefit", LOAD_TIME, run_b)
     assert rows_of(a.collect()) == rows_of(b.collect())
+
+
+def test_merge_new_procedures_matches_reference_sql(spark, data_dir):
+    from sheetmart.plans import runs
+    from sheetmart.plans.model_sql import MERGE_NEW_PROCEDURES_SQL
+
+    folder = f"{data_dir}/sf0.001"
+    got = runs.merge_new_procedures(spark, folder)
+    expected = duck(folder, SHEETS + ["workbook_cell"]).execute(MERGE_NEW_PROCEDURES_SQL).fetchall()
+    assert rows_of(got.collect()) == rows_of(expected)
+    assert got.where("source = 'new'").count() > 0
