@@ -25,6 +25,7 @@ from sheetmart.operators.integrity import ValidationError
 from sheetmart.plans import benefits as model
 from sheetmart.plans import diagnostics as diag
 from sheetmart.plans import jobs
+from sheetmart.sources import jdbc
 from sheetmart.sources import tables as tbl
 from sheetmart.sources import workbook as wb
 
@@ -383,6 +384,20 @@ def merge_new_procedures(spark: SparkSession, folder: str) -> DataFrame:
     return merged
 
 
+def export_model_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Full refresh, then the eight tables exported to a database and read back.
+
+    ``url`` names the target database.  Without one, an in-memory Derby database
+    inside this JVM is created; only a local session can use it, since executors
+    in other processes would not see it.
+    """
+    namespace, root = workspace(spark, "export")
+    jobs.full_refresh(spark, _sheets(spark, folder), namespace, root, RUN_LOAD_TIME)
+    target = url or f"jdbc:derby:memory:{namespace};create=true"
+    options = {} if url else {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    return jdbc.export_tables(spark, jobs.model_tables(spark, namespace), model.MODEL, target, options)
+
+
 def refresh_table(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the published procedure table: invalid rows are refused, valid rows replace it."""
     namespace, root = workspace(spark, "refresh-table")

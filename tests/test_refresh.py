@@ -81,3 +81,11 @@ def test_truncate_cascade_empties_dependents(spark, sheets):
     counts = {n: df.count() for n, df in jobs.model_tables(spark, namespace).items()}
     assert counts["plan"] == 0 and counts["plan_benefit"] == 0
     assert counts["carrier"] > 0 and counts["procedure"] > 0
+
+
+def test_export_round_trips_through_an_in_process_database(spark, data_dir):
+    from sheetmart.plans import runs
+
+    report = {r.table_name: r.row_count for r in runs.export_model_database(spark, f"{data_dir}/sf0.001").collect()}
+    refreshed = {r.table_name: r.row_count for r in runs.full_refresh(spark, f"{data_dir}/sf0.001").collect()}
+    assert list(report) == list(model.SPECS) and report == refreshed
