@@ -76,6 +76,27 @@ def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
     return cells.withColumn("workbook_id", wid)
 
 
+def cells_from_tables(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Stored cells in the decoder's shape, from a cell table and a file table.
+
+    ``cells`` has ``workbook_id, sheet_name, sheet_index, row_index, column_index,
+    cell_kind, cell_text, number_format``; ``files`` gives each workbook's
+    ``uses_1904_dates``.  Works on streaming cells too (a stream-static join).
+    """
+    dates = files.select("workbook_id", "uses_1904_dates")
+    return cells.join(dates, "workbook_id", "left").select(
+        "workbook_id",
+        "uses_1904_dates",
+        "sheet_name",
+        "sheet_index",
+        "row_index",
+        "column_index",
+        "cell_kind",
+        "cell_text",
+        "number_format",
+    )
+
+
 def list_sheets(cells: DataFrame, skip: Sequence[str] = SKIPPED_SHEETS) -> DataFrame:
     """``workbook_id, sheet_name, sheet_index`` of every sheet except the skipped names."""
     sheets = cells.select("workbook_id", "sheet_name", "sheet_index").distinct()
