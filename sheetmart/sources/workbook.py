@@ -22,12 +22,14 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sheetmart.operators.clean import q
 from sheetmart.sources.tables import drop_schema_tables, ensure_namespace, quote, replace_table
+from sheetmart.sources import xlsx
 from sheetmart.sources.xlsx import CELL_DDL, decode_batches
 
 # Cell text read as a missing value, as spreadsheet readers conventionally do.
@@ -69,8 +71,15 @@ def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
     otherwise a hash of its path, so a file uploaded twice under two names is two
     workbooks.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-    cells = files.mapInArrow(decode_batches, CELL_DDL)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    return decode_files(files)
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Stored cells of the ``.xlsx`` files in a ``binaryFile`` frame (``path``, ``content``), one task per batch of files."""
+    # Ship the decoder to Python workers by value, so executors need no copy of this package.
+    cloudpickle.register_pickle_by_value(xlsx)
+    cells = files.select("path", "content").mapInArrow(decode_batches, CELL_DDL)
     stem = F.regexp_extract("path", r"([^/]+)\.xlsx$", 1)
     wid = F.when(stem.rlike(r"^[0-9]{1,18}$"), stem.cast("long")).otherwise(F.xxhash64("path"))
     return cells.withColumn("workbook_id", wid)
@@ -312,6 +321,47 @@ def sheet_table(cells_values: DataFrame, sheet: str, columns: list[tuple[str, st
     return full.select(*[F.col(f"_c{i}").cast(t).alias(n) for i, (n, t) in enumerate(columns)])
 
 
+def sheet_tables(
+    spark: SparkSession, cells: DataFrame, scratch: str, as_text: bool = False
+) -> list[tuple[str, str, DataFrame, list[str]]]:
+    """One raw table frame per sheet name: ``(table_name, sheet_name, frame, column_names)``.
+
+    Columns are the union of the sheet's headers over all workbooks, in header
+    order, typed by :func:`infer_types` (or all text with ``as_text``).  Every
+    row from 2 to a sheet's last used row is a table row, empty inner rows
+    included.  Decoded values are written once to ``scratch``.  Only sheet
+    names, column names and types reach the driver.  Raises
+    :class:`LandingError` when two sheets map to the same table name.
+    """
+    values = decode_values(cells)
+    values.write.mode("errorifexists").parquet(scratch)
+    values = spark.read.parquet(scratch)
+    valued = cell_values(cells)
+    shapes = sheet_shapes(valued)
+    names = name_headers(_header_text(valued), shapes)
+    types = {} if as_text else {(r.sheet_name, r.column_name): r.data_type for r in infer_types(cells).collect()}
+    order = (
+        names.groupBy("sheet_name", "column_name").agg(F.min("column_index").alias("_pos"))
+        .orderBy("sheet_name", "_pos", "column_name").collect()
+    )
+    sheets = sorted({r.sheet_name for r in cells.select("sheet_name").distinct().collect()})
+    by_table: dict[str, list[str]] = {}
+    for s in sheets:
+        by_table.setdefault(table_name_of(s), []).append(s)
+    clashes = {t: s for t, s in by_table.items() if len(s) > 1 or t == "load_timestamp"}
+    if clashes:
+        raise LandingError(f"sheets map to the same table name: {clashes}")
+    rows_all = shapes.where(F.col("last_row") >= 2).select(
+        "workbook_id", "sheet_name", F.explode(F.sequence(F.lit(1), F.col("last_row") - 1)).alias("row_number")
+    )
+    out = []
+    for t, (s,) in sorted(by_table.items()):
+        cols = [(r.column_name, types.get((s, r.column_name), "string")) for r in order if r.sheet_name == s]
+        rows = rows_all.where(F.col("sheet_name") == F.lit(s)).select("workbook_id", "row_number")
+        out.append((t, s, sheet_table(values, s, cols, rows), [n for n, _ in cols]))
+    return out
+
+
 def land_workbooks(
     spark: SparkSession,
     cells: DataFrame,
@@ -334,37 +384,14 @@ def land_workbooks(
     included = cells.where(~F.col("sheet_name").isin(*skip)) if skip else cells
     included.write.mode("errorifexists").parquet(f"{run}/cells")
     fixed = spark.read.parquet(f"{run}/cells")
-    values = decode_values(fixed)
-    values.write.mode("errorifexists").parquet(f"{run}/values")
-    values = spark.read.parquet(f"{run}/values")
-    valued = cell_values(fixed)
-    shapes = sheet_shapes(valued)
-    names = name_headers(_header_text(valued), shapes)
-    types = {(r.sheet_name, r.column_name): r.data_type for r in infer_types(fixed).collect()}
-    order = (
-        names.groupBy("sheet_name", "column_name").agg(F.min("column_index").alias("_pos"))
-        .orderBy("sheet_name", "_pos", "column_name").collect()
-    )
-    sheets = sorted({r.sheet_name for r in fixed.select("sheet_name").distinct().collect()})
-    by_table: dict[str, list[str]] = {}
-    for s in sheets:
-        t = table_name_of(s)
-        by_table.setdefault(t, []).append(s)
-    clashes = {t: s for t, s in by_table.items() if len(s) > 1 or t == "load_timestamp"}
-    if clashes:
-        raise LandingError(f"sheets map to the same table name: {clashes}")
+    tables = sheet_tables(spark, fixed, f"{run}/values")
     ensure_namespace(spark, namespace)
     drop_schema_tables(spark, namespace)
     halt("wiped")
-    rows_all = shapes.where(F.col("last_row") >= 2).select(
-        "workbook_id", "sheet_name", F.explode(F.sequence(F.lit(1), F.col("last_row") - 1)).alias("row_number")
-    )
     report = []
-    for t, (s,) in sorted(by_table.items()):
-        cols = [(r.column_name, types.get((s, r.column_name), "string")) for r in order if r.sheet_name == s]
-        rows = rows_all.where(F.col("sheet_name") == F.lit(s)).select("workbook_id", "row_number")
-        table = replace_table(sheet_table(values, s, cols, rows), namespace, t, f"{run}/tables")
-        report.append((t, s, table.count(), sorted(n for n, _ in cols)))
+    for t, s, frame, cols in tables:
+        table = replace_table(frame, namespace, t, f"{run}/tables")
+        report.append((t, s, table.count(), sorted(cols)))
         halt(f"landed:{t}")
     marker = spark.range(1).select(F.lit(load_time).cast("timestamp").alias("load_time"))
     replace_table(marker, namespace, "load_timestamp", f"{run}/tables")
