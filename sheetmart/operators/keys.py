@@ -101,8 +101,8 @@ def assign_ids(
        billion times is one record from here on;
     2. the distinct rows are range-partitioned on the order and written once to
        ``scratch``, which fixes the sampled range bounds;
-    3. each range's total count gives its id offset (one small row per range,
-       so broadcasting the offsets is bounded by ``ranges``);
+    3. each range's total count gives its id offset (one small row per range
+       reaches the driver, so the offsets are bounded by ``ranges``);
     4. a window inside each range gives every distinct row its first id, and
        copies are expanded afterwards.
 
@@ -119,21 +119,26 @@ def assign_ids(
     ranged = counted.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     ranged.write.mode("overwrite").parquet(scratch)
     fixed = spark.read.schema(ranged.schema).parquet(scratch)
-    sizes = fixed.groupBy("_range").agg(F.sum("_count").alias("_size"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    # One small row per range: its size and its largest count.  At most ``n`` rows
+    # reach the driver, whatever the data size.
+    stats = fixed.groupBy("_range").agg(F.sum("_count").alias("_size"), F.max("_count").alias("_top")).collect()
+    sizes = {r["_range"]: r["_size"] for r in stats}
+    offsets, total = [], 0
+    for i in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(i, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1) if offsets else F.lit(0)
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    started = fixed.join(F.broadcast(offsets), "_range").select(
+    started = fixed.select(
         *keep,
-        (F.col("_offset") + F.coalesce(F.sum("_count").over(within), F.lit(0))).alias("_start"),
+        (offset + F.coalesce(F.sum("_count").over(within), F.lit(0))).alias("_start"),
         F.col("_count"),
     )
-    rows = expand_counts(started, "_count", copy_col="_copy")
+    hot = any(r["_top"] > _CHUNK for r in stats)
+    if hot:
+        rows = expand_counts(started, "_count", copy_col="_copy")
+    else:
+        rows = started.select(*keep, "_start", F.explode(F.sequence(F.lit(1), F.col("_count").cast("int"))).alias("_copy"))
     return rows.select((F.col("_start") + F.col("_copy")).cast("long").alias(id_col), *keep)
 
 

@@ -22,6 +22,16 @@ def test_assign_ids_matches_a_global_row_number(spark):
     assert got.count() == len(rows)
 
 
+def test_assign_ids_spreads_a_hot_row(spark, monkeypatch):
+    monkeypatch.setattr(keys, "_CHUNK", 40)
+    rows = [(3, "hot")] * 300 + [(i, "x") for i in range(50)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    got = keys.assign_ids(df, "rid", ["k"], tbl.new_run_folder(spark, "ids-hot"), ranges=4)
+    order = Window.orderBy(F.col("k").asc_nulls_last(), F.col("v").asc_nulls_last())
+    want = df.select(F.row_number().over(order).cast("long").alias("rid"), "k", "v")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_assign_ids_on_empty_input(spark):
     df = spark.createDataFrame([], "k int")
     assert keys.assign_ids(df, "rid", ["k"], tbl.new_run_folder(spark, "ids-empty")).count() == 0
