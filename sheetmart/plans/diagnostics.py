@@ -261,11 +261,14 @@ def flag_table(plan_benefit_sheet: DataFrame, columns: Sequence[str] = ("annual_
 # --------------------------------------------------------------------------- profiles
 
 
-def profile_columns(df: DataFrame, table_name: str, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile_columns(df: DataFrame, table_name: str, approx: bool = False, rsd: float = 0.015) -> DataFrame:
     """One row per column: rows, nulls and distinct non-null values (stripped too for text).
 
     The exact profile computes every distinct count in one aggregation; the
     approximate one uses HyperLogLog sketches, one pass with no shuffle of values.
+    ``rsd`` 0.015 gives 8,192 registers per column, a standard error near 1.2%, so
+    a 5% error is more than four standard errors away; smaller values make every
+    sketch, and the job, much larger.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     fields = df.schema.fields
