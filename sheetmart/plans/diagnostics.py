@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from sheetmart.functions.text import flag_value, strip_text
 from sheetmart.operators.clean import q
@@ -276,6 +276,9 @@ def profile_columns(df: DataFrame, table_name: str, approx: bool = False, rsd: f
         c = q(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"_null{i}"))
         if approx:
+            if isinstance(f.dataType, (DoubleType, FloatType)):
+                # The sketch hashes raw bits: make every NaN, and -0.0, one value as exact counts do.
+                c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
             aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
         else:
             aggs.append(F.count_distinct(c).alias(f"_d{i}"))

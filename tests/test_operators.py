@@ -111,3 +111,15 @@ def test_integrity_checks_find_planted_violations(spark):
     with pytest.raises(integrity.ValidationError):
         integrity.validate(tables, [spec_p, spec_c])
     assert integrity.dependents([spec_p, spec_c], "p") == ["c"]
+
+
+def test_approximate_profile_counts_nan_once_and_stays_close(spark, data_dir):
+    from sheetmart.plans import diagnostics as diag
+
+    df = spark.createDataFrame([(float("nan"),), (float("nan"),), (0.0,), (-0.0,), (None,), (1.5,)], "x double")
+    row = diag.profile_columns(df, "t", approx=True).first()
+    assert (row.row_count, row.null_count, row.approx_distinct) == (6, 1, 3)
+    sheet = spark.read.parquet(f"{data_dir}/sf0.01/plan_benefit_sheet.parquet")
+    exact = {r.column_name: r.distinct_count for r in diag.profile_columns(sheet, "b").collect()}
+    for r in diag.profile_columns(sheet, "b", approx=True).collect():
+        assert abs(r.approx_distinct - exact[r.column_name]) <= 0.05 * exact[r.column_name]
