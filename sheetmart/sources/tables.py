@@ -207,6 +207,25 @@ def insert_rows(df: DataFrame, namespace: str, table: str) -> None:
     )
 
 
+def create_tables(spark: SparkSession, specs: Sequence[TableSpec], namespace: str, root: str) -> list[str]:
+    """Drop and recreate the tables of ``specs`` in ``namespace``, empty, with their declared schemas.
+
+    Each table is an external Parquet table over a fresh empty folder under
+    ``root``, so later refreshes can switch it to new folders.  Returns the names,
+    parents first as ``specs`` lists them.
+    """
+    ensure_namespace(spark, namespace)
+    for spec in reversed(list(specs)):
+        spark.sql(f"DROP TABLE IF EXISTS {quote(namespace)}.{quote(spec.name)}")
+    created = []
+    for spec in specs:
+        path = f"{root}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
+        spark.catalog.createTable(f"{namespace}.{spec.name}", path=path, source="parquet", schema=spec.schema)
+        created.append(spec.name)
+    return created
+
+
 LOAD_MARKER = StructType([StructField("load_time", TimestampType())])
 
 

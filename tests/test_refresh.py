@@ -89,3 +89,13 @@ def test_export_round_trips_through_an_in_process_database(spark, data_dir):
     report = {r.table_name: r.row_count for r in runs.export_model_database(spark, f"{data_dir}/sf0.001").collect()}
     refreshed = {r.table_name: r.row_count for r in runs.full_refresh(spark, f"{data_dir}/sf0.001").collect()}
     assert list(report) == list(model.SPECS) and report == refreshed
+
+
+def test_create_tables_gives_empty_typed_tables(spark, sheets):
+    namespace, root = _space(spark, "create")
+    jobs.full_refresh(spark, sheets, namespace, root, LOAD_TIME)
+    assert tbl.create_tables(spark, model.MODEL, namespace, root) == list(model.SPECS)
+    for name, spec in model.SPECS.items():
+        table = spark.table(f"{namespace}.{name}")
+        assert table.schema.simpleString() == spec.schema.simpleString()
+        assert table.count() == 0
