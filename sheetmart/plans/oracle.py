@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from sheetmart.plans.model_sql import MERGE_NEW_PROCEDURES_SQL, MODEL_SQL
+from sheetmart.plans.model_sql import COINSURANCE_SCALE_SQL, MERGE_NEW_PROCEDURES_SQL, MODEL_SQL
 
 
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL stating its result over the sheet tables."""
     out = {f"build_{t}": sql for t, sql in MODEL_SQL.items()}
     out["merge_new_procedures"] = MERGE_NEW_PROCEDURES_SQL
+    out["benefit_coinsurance_scale"] = COINSURANCE_SCALE_SQL
     return out

@@ -507,6 +507,13 @@ def benefit_plan_code_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return diag.benefit_plan_code_mismatch(sheets["plan_benefit_sheet"], plan)
 
 
+def benefit_coinsurance_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier, whether its benefit rows state coinsurance as fractions or as percents."""
+    _, root = workspace(spark, "coinsurance-scale")
+    built = staged_model(spark, _sheets(spark, folder), root)
+    return diag.coinsurance_scale(built["plan_benefit"], built["plan"], built["carrier"])
+
+
 def _quarantine(spark: SparkSession, rejects: DataFrame, namespace: str, root: str, name: str) -> DataFrame:
     return tbl.replace_table(rejects, namespace, name, root)
 
