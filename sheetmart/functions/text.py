@@ -41,8 +41,16 @@ def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; keep case and inner spaces.
 
     Null stays null and a value of only white space becomes ``''``.
+
+    Plain ``trim`` (U+0020 only) runs first; the full-set ``btrim`` runs only on
+    values that still start or end with other white space.  The result is the
+    same, since U+0020 is in the set, but most values skip ``btrim``, whose
+    right-hand scan allocates per value and costs about twice the Parquet scan
+    on text-heavy sheets.
     """
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    spaced = F.trim(_col(c))
+    ends = F.substring(spaced, 1, 1).isin(*WHITESPACE) | F.substring(spaced, -1, 1).isin(*WHITESPACE)
+    return F.when(ends, F.btrim(spaced, F.lit(WHITESPACE))).otherwise(spaced)
 
 
 def strip_strings(df: DataFrame) -> DataFrame:

@@ -103,3 +103,9 @@ def test_stamp_load_time_is_one_instant(spark):
     stamps = out.agg(F.countDistinct("load_timestamp"), F.min("load_timestamp")).first()
     assert stamps[0] == 1
     assert stamps[1] == _dt.datetime(2026, 1, 1)
+
+
+def test_strip_text_mixed_edges(spark):
+    values = [" \u00a0x\u3000 ", "\t \u2028 ", " ", " y ", "", "a\u00a0b", " \u0085 z"]
+    df = spark.createDataFrame([(v,) for v in values], TEXT)
+    assert [r[0] for r in df.select(strip_text("s")).collect()] == [v.strip() for v in values]
