@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmart.llm import language, mixing, simhash, vectors
+from sheetmart.llm import language, lines, mixing, personal, secrets, simhash, sketches, vectors
+from sheetmart.llm.order import with_next
+from sheetmart.llm.spans import counted, listed
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +15,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def drop_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that many sources share."""
+    return lines.drop_boilerplate(documents(spark, folder).select("doc_id", "text", "source"))
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from labelled documents outside the held-out fifth."""
     docs = documents(spark, folder)
@@ -37,3 +44,43 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate component of every embedding."""
     return vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the patterns' spans, their digest, and all spans."""
+    return _span_digest(personal.find_personal_data(documents(spark, folder)), personal.KINDS)
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the patterns' spans, their digest, and all spans."""
+    return _span_digest(secrets.find_secrets(documents(spark, folder)), secrets.KINDS)
+
+
+def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    digest = F.sha2(listed(F.col("base")), 256).alias("base_sha256")
+    spans = listed(F.concat("base", "added")).alias("spans")
+    return found.select("doc_id", *counted(F.col("base"), kinds), digest, spans)
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a version whose second half comes from the next one.
+
+    The edited version replaces the last half of the characters, rounded down, by as many from the
+    start of the next document.
+    """
+    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    n_chars = F.length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.left("text", n_chars - half), F.left("next_text", half))
+    rows = with_next(docs, "doc_id", "text", "next_text").withColumn("edited", edited)
+    rows = rows.withColumns({"n_chars": n_chars.cast("long"), "edited_sha256": F.sha2("edited", 256)})
+    found = sketches.compare_versions(rows, text="text", others=["edited", "next_text"])
+    return found.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.col("fingerprints")[0].alias("fingerprint"),
+        F.col("fingerprints")[1].alias("edited_fingerprint"),
+        F.col("near")[0].alias("near_edited"),
+        F.col("near")[1].alias("near_next"),
+    )
