@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmart.llm import language, lines, mixing, personal, secrets, simhash, sketches, vectors
+from sheetmart.llm import language, lines, mixing, personal, pieces, secrets, simhash, sketches, vectors
 from sheetmart.llm.order import with_next
 from sheetmart.llm.spans import counted, listed
 
@@ -15,6 +17,21 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def piece_model() -> pieces.PieceModel:
+    """The model ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    return pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, its next best segmentations, and whether decoding agrees."""
+    model = piece_model()
+    encoded = pieces.encode(documents(spark, folder).select("doc_id", "text"), model)
+    encoded = encoded.select("doc_id", "text", "pieces.*")
+    decoded = pieces.decode(encoded, model, name="decoded")
+    exact = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact")
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "score", "others", exact)
+
+
 def drop_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that many sources share."""
     return lines.drop_boilerplate(documents(spark, folder).select("doc_id", "text", "source"))
