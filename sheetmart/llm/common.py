@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,13 @@ def unsigned_share(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 11) / F.lit(float(1 << 53))
 
 
+@F.pandas_udf("binary")
+def packed(texts: pd.Series) -> pd.Series:
+    """Texts, none of them null, compressed for a shuffle, which packs them less well itself."""
+    press = zstandard.ZstdCompressor(level=3).compress
+    return texts.map(lambda text: press(text.encode()))
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 21
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.llm import language, lines, mixing, personal, pieces, secrets, simhash, sketches, vectors
-from sheetmart.llm.order import with_next
 from sheetmart.llm.spans import counted, listed
 
 
@@ -80,24 +79,5 @@ def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 
 
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of a version whose second half comes from the next one.
-
-    The edited version replaces the last half of the characters, rounded down, by as many from the
-    start of the next document.
-    """
-    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    n_chars = F.length("text")
-    half = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.left("text", n_chars - half), F.left("next_text", half))
-    rows = with_next(docs, "doc_id", "text", "next_text").withColumn("edited", edited)
-    rows = rows.withColumns({"n_chars": n_chars.cast("long"), "edited_sha256": F.sha2("edited", 256)})
-    found = sketches.compare_versions(rows, text="text", others=["edited", "next_text"])
-    return found.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        F.col("fingerprints")[0].alias("fingerprint"),
-        F.col("fingerprints")[1].alias("edited_fingerprint"),
-        F.col("near")[0].alias("near_edited"),
-        F.col("near")[1].alias("near_next"),
-    )
+    """Fingerprints of every document and of a version whose second half comes from the next one."""
+    return sketches.compare_edits(documents(spark, folder))

@@ -12,11 +12,11 @@ def with_next(rows: DataFrame, by: str, column: str, name: str) -> DataFrame:
     """``rows`` with ``name``: what ``column`` holds in the next row by ``by``, a whole number.
 
     The last row gets the value of the first.  Nulls in ``by`` come first; rows equal in ``by``
-    follow each other by a hash of ``column``.  Rows are dealt into ranges of ``by``, twice as many
-    as shuffle partitions, and the first row of each range is also sent to the range before it.
+    follow each other by a hash of ``column``.  Rows are dealt into ranges of ``by``, four times as
+    many as shuffle partitions, and the first row of each range is also sent to the range before it.
     """
     spark = rows.sparkSession
-    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.coalesce(F.col(by).cast("long"), F.lit(-(1 << 63)))
     shares = [i / ranges for i in range(1, ranges)]
     cuts = rows.select(F.percentile_approx(order, shares, 100 * ranges)).first()[0] or []

@@ -7,16 +7,20 @@ peeling reads them out.
 from __future__ import annotations
 
 import base64
+import hashlib
 import itertools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.llm.common import text_slices
+from sheetmart.llm.common import packed, text_slices
+from sheetmart.llm.order import with_next
 
 #: Cells of a fingerprint; each paragraph goes to one cell in each third of a table.
 CELLS = 18
@@ -123,6 +127,21 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     return np.divide(both, union, out=np.ones(n), where=union > 0)
 
 
+def compare(texts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[list[list[str]], np.ndarray]:
+    """Fingerprints of texts, and the likeness of the first version of each to its other ones.
+
+    Each version comes as the bytes of all texts and the offsets between them.
+    """
+    n = len(texts[0][1]) - 1
+    keys = [paragraphs(data, ends) for data, ends in texts]
+    prints = []
+    for own in keys:
+        tables = Tables(n, CELLS)
+        tables.add(*own, 1)
+        prints.append(tables.written())
+    return prints, np.stack([likeness(keys[0], other, n) for other in keys[1:]], axis=1)
+
+
 def compare_versions(rows: DataFrame, *, text: str, others: Sequence[str]) -> DataFrame:
     """``rows`` without these texts, with their fingerprints and the likeness of ``text`` to ``others``.
 
@@ -132,22 +151,47 @@ def compare_versions(rows: DataFrame, *, text: str, others: Sequence[str]) -> Da
     """
     texts = [text, *others]
     kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in texts]).alias("row")
-    packed = rows.select(kept, *[F.col(c).alias(f"text{i}") for i, c in enumerate(texts)])
+    narrow = rows.select(kept, *[F.col(c).alias(f"text{i}") for i, c in enumerate(texts)])
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, ends in text_slices(batches, "text0"):
-            n = first.num_rows
-            prints, keys = [], []
-            for i in range(len(texts)):
-                parts = [(data, ends)] if i == 0 else [x[1:] for x in text_slices([first], f"text{i}", 1 << 62)]
-                keys.append(paragraphs(*parts[0]))
-                tables = Tables(n, CELLS)
-                tables.add(*keys[-1], 1)
-                prints.append(tables.written())
-            near = np.stack([likeness(keys[0], other, n) for other in keys[1:]], axis=1)
-            columns = [first.column(0), pa.array(list(zip(*prints, strict=True)), pa.list_(pa.string())), pa.array(near.tolist(), pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "fingerprints", "near"])
-
-    row = packed.schema["row"].dataType.simpleString()
-    out = packed.mapInArrow(work, f"row {row}, fingerprints array<string>, near array<double>")
+            more = [next(text_slices([first], f"text{i}", 1 << 62))[1:] for i in range(1, len(texts))]
+            prints, near = compare([(data, ends), *more])
+            columns = [pa.array(list(zip(*prints, strict=True)), pa.list_(pa.string())), pa.array(near.tolist(), pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays([first.column(0), *columns], ["row", "fingerprints", "near"])
+
+    row = narrow.schema["row"].dataType.simpleString()
+    out = narrow.mapInArrow(work, f"row {row}, fingerprints array<string>, near array<double>")
     return out.select("row.*", "fingerprints", "near")
+
+
+def compare_edits(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each text against an edited version of it and against the next text by ``doc_id``.
+
+    The edited version has the last half of the characters, rounded down, replaced by as many from
+    the start of the next text, or by all of it.  The last text is followed by the first.  Null
+    texts count as empty.  Texts travel compressed, and are put together where they are compared.
+    """
+    zipped = docs.select(F.col(doc_id).alias("doc_id"), packed(F.coalesce(text, F.lit(""))).alias("text"))
+    rows = with_next(zipped, "doc_id", "text", "next")
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unzip = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) >> 19
+            for _, group in itertools.groupby(range(batch.num_rows), sizes.__getitem__):
+                at = list(group)
+                part = batch.slice(at[0], len(at))
+                own, following = ([unzip(x).decode() for x in part.column(i).to_pylist()] for i in (1, 2))
+                halves = [len(x) // 2 for x in own]
+                edited = [x[: len(x) - half] + y[:half] for x, half, y in zip(own, halves, following, strict=True)]
+                versions = [[x.encode() for x in texts] for texts in (own, edited, following)]
+                joined = [(np.frombuffer(b"".join(x), np.uint8), np.cumsum([0, *map(len, x)])) for x in versions]
+                prints, near = compare(joined)
+                hashes = [hashlib.sha256(x).hexdigest() for x in versions[1]]
+                columns = [part.column(0), list(map(len, own)), hashes, prints[0], prints[1], near[:, 0], near[:, 1]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    kinds = [docs.schema[doc_id].dataType.simpleString(), "long", "string", "string", "string", "double", "double"]
+    return rows.mapInArrow(work, ", ".join(map(" ".join, zip(names, kinds, strict=True))))
