@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmart.llm import language, lines, mixing, personal, pieces, secrets, simhash, sketches, vectors
+from sheetmart.llm import language, lines, mixing, passages, personal, pieces, secrets, simhash, sketches, vectors
 from sheetmart.llm.spans import counted, listed
 
 
@@ -81,3 +81,15 @@ def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a version whose second half comes from the next one."""
     return sketches.compare_edits(documents(spark, folder))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without long passages that stand earlier in the table."""
+    found = passages.drop_repeats(documents(spark, folder))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
