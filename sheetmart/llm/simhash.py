@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.llm.common import by_block, meeting_blocks, runs, text_slices
+from sheetmart.llm.common import by_block, meeting_blocks, runs, staged, text_slices
 from sheetmart.llm.components import connected_components
 
 #: Maps A-Z to a-z and every other byte to itself.
@@ -60,7 +60,7 @@ def near_duplicates(
     So the distinct fingerprints meet in groups of equal blocks, large groups in shards, and a
     tree over each shard is searched for the links.
     """
-    printed = _fingerprints(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")), words_each)
+    printed = staged(_fingerprints(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")), words_each))
     ids = printed.groupBy("print").agg(F.min("doc").alias("first"))
     edges = np.linspace(0, 64, blocks + 1).astype(int).tolist()
     bands = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in itertools.pairwise(edges)]
