@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from sheetmart.sources.tables import scratch_root
 
@@ -35,12 +36,25 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def with_struct(rows: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
+    """Unpacks the struct ``row`` and puts ``fields`` in a struct ``name``, in place of one in ``row``."""
+    kept = [f"row.`{c}`" for c in rows.select("row.*").columns if c.lower() != name.lower()]
+    return rows.select(*kept, F.struct(*fields).alias(name))
+
+
 def unsigned_share(hashed: Column) -> Column:
     """A 64-bit hash as a double from 0 up to, not including, 1."""
     return F.shiftrightunsigned(hashed, 11) / F.lit(float(1 << 53))
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def packed(texts: pd.Series) -> pd.Series:
     """Texts, none of them null, compressed for a shuffle, which packs them less well itself."""
     press = zstandard.ZstdCompressor(level=3).compress

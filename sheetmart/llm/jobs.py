@@ -39,7 +39,7 @@ def drop_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from labelled documents outside the held-out fifth."""
     docs = documents(spark, folder)
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     model = language.train(docs.where(~held_out))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "language.*")

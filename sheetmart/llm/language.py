@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.llm.common import text_slices, unsigned_share
+from sheetmart.llm.common import text_slices, unsigned_share, with_struct
 
 BUCKETS = 1 << 15
 #: Lower case for A-Z, one blank for all other ASCII characters that aren't letters.
@@ -155,12 +155,13 @@ def decode(model: LanguageModel, bits: np.ndarray) -> np.ndarray:
     return likely / likely.sum(axis=1, keepdims=True)
 
 
-def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text", unsure: float = 0.6) -> DataFrame:
-    """``docs`` with a struct ``language``: ``lang_pred``, ``score`` from 0 to 1, ``ambiguous``.
+def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text", unsure: float = 0.6, name: str = "language") -> DataFrame:
+    """``docs`` with a struct ``name``: ``lang_pred``, ``score`` from 0 to 1, ``ambiguous``.
 
     Each bit's classifier reads the whole text, and the language with the least loss against its
     codeword is chosen.  ``ambiguous`` marks scores under ``unsure``.  Null texts, texts without
-    a letter, and all texts under a model that knows no language get ``und`` and score 0.
+    a letter, and all texts under a model that knows no language get ``und`` and score 0.  A column
+    that is called ``name`` already is replaced.
     """
     names = [f.name for f in docs.schema]
     readable: Column = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
@@ -179,4 +180,4 @@ def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text", unsur
 
     row = packed.schema["row"].dataType.simpleString()
     out = packed.mapInArrow(work, f"row {row}, lang_pred string, score double, ambiguous boolean")
-    return out.select("row.*", F.struct("lang_pred", "score", "ambiguous").alias("language"))
+    return with_struct(out, name, ["lang_pred", "score", "ambiguous"])

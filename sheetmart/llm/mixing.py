@@ -20,8 +20,9 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 17,
+    name: str = "mix",
 ) -> DataFrame:
-    """The rows of ``docs`` with a struct column ``mix`` that says how often the mix takes each.
+    """The rows of ``docs`` with a struct column ``name`` that says how often the mix takes each.
 
     A document's size is its number of words, none for a null text.  Sources, by code point
     with null last, get ``weights`` in turn and share ``share`` times all words.  A target
@@ -29,8 +30,8 @@ def mix_sources(
     The repetition rate of a source is its target over its words: each document is taken
     floor(rate) times, and once more when a hash of ``seed``, its id and its text, read as a
     number from 0 to 1, lies under the fraction.  A rerun therefore takes the same copies, and
-    equal rows are taken equally.  ``mix`` has ``size``, ``source_size``, ``target``,
-    ``copies``; an empty table gives an empty one.
+    equal rows are taken equally.  The struct has ``size``, ``source_size``, ``target`` and
+    ``copies``, and replaces a column of the same name; an empty table gives an empty one.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
     totals = docs.groupBy(F.col(source).alias("src")).agg(F.sum(size).alias("source_size"))
@@ -41,7 +42,7 @@ def mix_sources(
     copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).alias("copies")
     mix = F.struct(size.alias("size"), F.col("t.source_size"), F.col("t.target"), copies)
     joined = docs.alias("d").join(targets.alias("t"), F.col(f"d.{source}").eqNullSafe(F.col("t.src")))
-    return joined.select("d.*", mix.alias("mix"))
+    return joined.select(*[f"d.`{c}`" for c in docs.columns if c.lower() != name.lower()], mix.alias(name))
 
 
 def _targets(totals: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -64,7 +65,7 @@ def _targets(totals: DataFrame, weights: Sequence[float], share: float, most: fl
     return rows.select("src", "source_size", F.least("cap", F.col("weight") * level).alias("target"))
 
 
-def take_copies(mixed: DataFrame) -> DataFrame:
+def take_copies(mixed: DataFrame, name: str = "mix") -> DataFrame:
     """The documents of the mix itself: every row of :func:`mix_sources` as often as it is taken."""
-    times = F.array_repeat(F.lit(1), F.col("mix.copies").cast("int"))
-    return mixed.withColumn("copy", F.explode(times)).drop("mix", "copy")
+    times = F.array_repeat(F.lit(1), F.col(f"{name}.copies").cast("int"))
+    return mixed.withColumn(name, F.explode(times)).drop(name)

@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sheetmart.llm.common import text_slices
+from sheetmart.llm.common import text_slices, with_struct
 
 #: No piece goes on from one of these units to the next: blanks with a word, blanks, a line end.
 UNITS = re.compile(r" *[^ \n]+| +|\n")
 MULTIPLIER = 0x9E3779B97F4A7C15
+#: Log-probabilities are whole numbers of 1 / UNIT in the search for the N best.
+UNIT = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class PieceModel:
 def _hash(piece: str) -> int:
     total, power, inverse = 0, 1, pow(MULTIPLIER, -1, 1 << 64)
     for c in piece:
-        total, power = (total + ord(c) * power) % (1 << 64), power * inverse % (1 << 64)
+        total, power = (total + (ord(c) + 1) * power) % (1 << 64), power * inverse % (1 << 64)
     return total
 
 
@@ -95,22 +97,23 @@ def n_best(word: str, model: PieceModel, n: int) -> list[tuple[float, list[int]]
     """The ``n`` best segmentations of ``word`` into pieces, best first, with log-probabilities.
 
     The search goes backward from the end.  What a partial path can still reach at best is the
-    forward score of its first character, so paths come off the heap in order.
+    forward score of its first character, so paths come off the heap in order.  Scores are summed as
+    whole numbers: equal paths then tie exactly, and the newest goes first, straight to the start.
     """
-    ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(word) + 1)]
-    best = [0.0] + [-math.inf] * len(word)
+    ending: list[list[tuple[int, int, tuple[int, ...]]]] = [[] for _ in range(len(word) + 1)]
+    best = [0] * (len(word) + 1)
     for end in range(1, len(word) + 1):
         for start in range(max(0, end - model.longest), end):
             piece = word[start:end]
             if piece in model.ids:
-                ending[end].append((start, model.log_p[piece], (model.ids[piece],)))
+                ending[end].append((start, round(model.log_p[piece] * UNIT), (model.ids[piece],)))
         if not ending[end] or ending[end][-1][0] < end - 1:
             fallback = tuple(model.byte_ids[b] for b in word[end - 1].encode())
-            ending[end].append((end - 1, model.unknown, fallback))
+            ending[end].append((end - 1, round(model.unknown * UNIT), fallback))
         best[end] = max(best[start] + score for start, score, _ in ending[end])
     found: list[tuple[float, list[int]]] = []
-    count = itertools.count()
-    heap: list = [(-best[-1], next(count), len(word), 0.0, None)]
+    count = itertools.count(0, -1)
+    heap: list = [(-best[-1], next(count), len(word), 0, None)]
     while heap and len(found) < n:
         cost, _, at, gained, path = heapq.heappop(heap)
         if at == 0:
@@ -118,7 +121,7 @@ def n_best(word: str, model: PieceModel, n: int) -> list[tuple[float, list[int]]
             while path:
                 ids += path[0]
                 path = path[1]
-            found.append((-cost, ids))
+            found.append((-cost / UNIT, ids))
             continue
         for start, score, ids_of in ending[at]:
             total = gained + score
@@ -154,11 +157,11 @@ def _lattice(points: np.ndarray, ends: np.ndarray, model: PieceModel) -> tuple[n
     powers = np.full(n, MULTIPLIER, np.uint64)
     if n:
         inverse[0] = powers[0] = 1
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(points.astype(np.uint64) * np.cumprod(inverse), dtype=np.uint64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((points.astype(np.uint64) + np.uint64(1)) * np.cumprod(inverse), dtype=np.uint64)))
     powers = np.cumprod(powers)
     until = np.repeat(ends[1:], np.diff(ends))
     found = []
-    for size in range(1, min(model.longest, n) + 1):
+    for size in range(1, max(min(model.longest, n), 1) + 1):
         hashed = (sums[size:] - sums[:-size]) * powers[: n - size + 1]
         start = np.flatnonzero(seen[_slot(hashed)])
         start = start[start + size <= until[start]]
@@ -222,12 +225,12 @@ def _spelled(entries: np.ndarray, words: np.ndarray, n: int, model: PieceModel)
     return ids.astype(np.int32), np.cumsum(of) - of, of
 
 
-def encode(docs: DataFrame, model: PieceModel, *, text: str = "text", n: int = 3) -> DataFrame:
-    """``docs`` with a struct ``pieces``: ``ids`` and ``score`` of the best segmentation, and ``others``.
+def encode(docs: DataFrame, model: PieceModel, *, text: str = "text", n: int = 3, name: str = "pieces") -> DataFrame:
+    """``docs`` with a struct ``name``: ``ids`` and ``score`` of the best segmentation, and ``others``.
 
     ``others`` holds the next best, up to ``n`` in all, in the same form; a text with fewer has
     fewer.  The whole text is encoded, after one blank as a word start.  Null and empty texts have
-    no ids, score 0 and no others.
+    no ids, score 0 and no others.  A column that is called ``name`` already is replaced.
     """
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
 
@@ -244,8 +247,8 @@ def encode(docs: DataFrame, model: PieceModel, *, text: str = "text", n: int = 3
             yield _encoded(rows, words, codes, np.cumsum([0, *map(len, units)]), model, n, known)
 
     row = packed.schema["row"].dataType.simpleString()
-    found = "struct<ids:array<int>,score:double,others:array<struct<score:double,ids:array<int>>>>"
-    return packed.mapInArrow(work, f"row {row}, pieces {found}").select("row.*", "pieces")
+    found = "ids array<int>, score double, others array<struct<score:double,ids:array<int>>>"
+    return with_struct(packed.mapInArrow(work, f"row {row}, {found}"), name, ["ids", "score", "others"])
 
 
 def _encoded(rows, words, codes, ends, model, n, known) -> pa.RecordBatch:
@@ -271,15 +274,15 @@ def _encoded(rows, words, codes, ends, model, n, known) -> pa.RecordBatch:
                     known[word] = n_best(word, model, n)
                 start = found.starts[code]
                 own = found.ids[start : start + found.sizes[code]].tolist()
-                changes = [(found.score[code] - s, new) for s, new in known[word] if new != own][: n - 1]
+                changes = [(max(found.score[code] - s, 0.0), new) for s, new in known[word] if new != own][: n - 1]
                 ways += [(lost + more, (*change, (unit, new))) for lost, change in ways for more, new in changes]
                 ways = sorted(ways, key=lambda w: w[0])[:n]
         others.append([{"score": scores[i] - lost, "ids": _changed(ids, unit_ends, a, b, change)} for lost, change in ways if change][: n - 1])
     offsets = pa.array(text_ends.astype(np.int32))
     best = pa.ListArray.from_arrays(offsets, pa.array(ids))
     kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32()))]))
-    pieces = pa.StructArray.from_arrays([best, pa.array(scores, pa.float64()), pa.array(others, kind)], ["ids", "score", "others"])
-    return pa.RecordBatch.from_arrays([rows.column(0), pieces], ["row", "pieces"])
+    columns = [rows.column(0), best, pa.array(scores, pa.float64()), pa.array(others, kind)]
+    return pa.RecordBatch.from_arrays(columns, ["row", "ids", "score", "others"])
 
 
 def _changed(ids: np.ndarray, unit_ends: np.ndarray, a: int, b: int, change: tuple) -> np.ndarray:
@@ -294,6 +297,8 @@ def _changed(ids: np.ndarray, unit_ends: np.ndarray, a: int, b: int, change: tup
 def decode(encoded: DataFrame, model: PieceModel, *, ids: str = "ids", name: str = "text") -> DataFrame:
     """``encoded`` with ``name``, the text that ``ids`` stand for; null ids give a null text.
 
+    A column that is called ``name`` already is replaced.
+
     Undoes :func:`encode` exactly, for any of the segmentations.
     """
     surface = b"".join(model.surface)
@@ -317,4 +322,5 @@ def decode(encoded: DataFrame, model: PieceModel, *, ids: str = "ids", name: str
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(texts, pa.string(), mask=nulls)], ["row", "text"])
 
     row = packed.schema["row"].dataType.simpleString()
-    return packed.mapInArrow(work, f"row {row}, text string").select("row.*", F.col("text").alias(name))
+    kept = [f"row.`{c}`" for c in encoded.columns if c.lower() != name.lower()]
+    return packed.mapInArrow(work, f"row {row}, text string").select(*kept, F.col("text").alias(name))

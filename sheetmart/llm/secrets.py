@@ -47,13 +47,13 @@ def log_ratios(random: dict[int, int], ordinary: dict[int, int]) -> list[float]:
     """For each pair, how much likelier the second character follows the first in random strings.
 
     Rare pairs lean on an even choice among 64 characters, with the weight of one pair each for
-    random strings and a hundredth for ordinary ones.
+    random strings and a hundredth for ordinary ones.  Pairs that neither has say nothing.
     """
     ratios = [0.0] * (CODES * CODES)
     for first in range(CODES):
         row = range(first * CODES, (first + 1) * CODES)
         n = [sum(counts.get(pair, 0) for pair in row) for counts in (random, ordinary)]
-        for pair in row:
+        for pair in {*row} & (random.keys() | ordinary.keys()):
             a = (random.get(pair, 0) + 1) / (n[0] + 64)
             b = (ordinary.get(pair, 0) + 0.01) / (n[1] + 0.64)
             ratios[pair] = math.log(a / b)

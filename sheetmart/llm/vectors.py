@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.llm.common import by_block, meeting_blocks, runs
+from sheetmart.llm.common import by_block, meeting_blocks, runs, staged
 from sheetmart.llm.components import connected_components
 
 
@@ -71,7 +71,7 @@ def near_vectors(
     copies = placed.withColumn("leaf", F.explode("leaves")).withColumn("size", F.size("vector"))
     blocked = by_block(meeting_blocks(copies, ["label", "size", "leaf"], "id", shard).withColumn("leaf", F.col("block.leaf")))
     found = blocked.mapInArrow(lambda b: _compare(b, least), f"id {id_kind}, n long, a {id_kind}")
-    found = found.groupBy("id", "a").agg(F.sum("n").alias("n"))
+    found = staged(found.groupBy("id", "a").agg(F.sum("n").alias("n")))
     roots = connected_components(found, "id", "a")
     counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
     links = counts.join(roots, counts["id"] == roots["node"]).select("id", "n_links", "root")
@@ -102,8 +102,21 @@ def _leaves(units: np.ndarray, depth: int, overlap: float, seed: int, tree: int)
         todo += [(2 * node, rows[along < overlap]), (2 * node + 1, rows[along >= -overlap])]
 
 
+def tie(tied: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Joins the groups of ``a`` and ``b``, pair by pair; ``tied`` holds the first member of each one's group."""
+    while True:
+        a, b = tied[a], tied[b]
+        apart = a != b
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        np.minimum.at(tied, np.maximum(a, b), np.minimum(a, b))
+        while (tied[tied] != tied).any():
+            tied[:] = tied[tied]
+
+
 def _compare(batches: Iterable[pa.RecordBatch], least: float, tile: int = 256) -> Iterator[pa.RecordBatch]:
-    """Per vector of a block, the number of its new links and a chain of ids that joins the linked.
+    """Per vector of a block, the number of its new links and one id for all that these tie together.
 
     A pair that also shares an earlier leaf is counted there and not here.
     """
@@ -117,7 +130,7 @@ def _compare(batches: Iterable[pa.RecordBatch], least: float, tile: int = 256) -
         earlier = np.full((len(ids), sizes.max()), -1, np.int64)
         earlier[np.arange(sizes.max()) < sizes[:, None]] = homes.flatten().to_numpy()
         earlier[earlier >= leaf] = -1
-        counts, first = np.zeros(len(ids), np.int64), ids.copy()
+        counts, tied = np.zeros(len(ids), np.int64), np.arange(len(ids))
         across = part.any()
         for start in range(0, len(ids), tile):
             own = slice(start, start + tile)
@@ -131,6 +144,6 @@ def _compare(batches: Iterable[pa.RecordBatch], least: float, tile: int = 256) -
                 shared = (column[a, None] == earlier[b]).any(axis=1) & (column[a] >= 0)
                 a, b = a[~shared], b[~shared]
             counts += np.bincount(a, minlength=len(ids))
-            np.minimum.at(first, a, ids[b])
+            tie(tied, a, b)
         some = counts > 0
-        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some]), pa.array(first[some])], ["id", "n", "a"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some]), pa.array(ids[tied[some]])], ["id", "n", "a"])
