@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.llm import language, lines, mixing, pieces, simhash
+from sheetmart.llm.common import free_name
 from sheetmart.llm.jobs import documents, piece_model
 from sheetmart.sources.tables import new_run_folder
 
@@ -15,9 +16,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Texts without a letter and texts between two languages go.
     """
-    found = language.identify(docs, language.train(docs))
-    found = found.where((F.col("language.lang_pred") != language.UNKNOWN) & ~F.col("language.ambiguous"))
-    return found.withColumn("lang", F.coalesce("lang", "language.lang_pred")).select(*docs.columns)
+    name = free_name(docs, "language")
+    found = language.identify(docs, language.train(docs), name=name)
+    found = found.where((F.col(f"{name}.lang_pred") != language.UNKNOWN) & ~F.col(f"{name}.ambiguous"))
+    return found.withColumn("lang", F.coalesce("lang", f"{name}.lang_pred")).drop(name)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,15 +29,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = found.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """The document with the smallest id of each group of near-duplicates.
+
+    Rows that repeat its id stay with it.  Rows without an id can't be named, and all stay.
+    """
+    kept = simhash.near_duplicates(docs).where("doc_id = component_id")
+    named = docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+    return named.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    return mixing.take_copies(mixing.mix_sources(docs))
+    name = free_name(docs, "mix")
+    return mixing.take_copies(mixing.mix_sources(docs, name=name), name)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
