@@ -235,20 +235,14 @@ def procedure_rows(procedure_sheet: DataFrame) -> DataFrame:
 def procedure_candidates(procedure_sheet: DataFrame, service_type: DataFrame) -> DataFrame:
     """Distinct stripped procedure rows joined to the service type lookup.
 
-    Columns ``cdt_code, name, service_type, service_type_id``; a candidate with a
-    null name fails the query when evaluated.
+    Columns ``cdt_code, name, service_type, service_type_id``; the name may be null.
     """
     joined = resolve_keys(
         procedure_rows(procedure_sheet),
         [("service_type", service_type, "type", "service_type_id")],
         keep_labels=True,
     )
-    return joined.select(
-        "cdt_code",
-        F.coalesce(q("name"), _fail_if(q("name").isNull(), F.concat(F.lit("procedure name is null for code "), q("cdt_code")))).alias("name"),
-        "service_type",
-        "service_type_id",
-    )
+    return joined.select("cdt_code", "name", "service_type", "service_type_id")
 
 
 def keep_first_procedure(candidates: DataFrame) -> DataFrame:
@@ -257,8 +251,13 @@ def keep_first_procedure(candidates: DataFrame) -> DataFrame:
 
 
 def build_procedure(procedure_sheet: DataFrame, service_type: DataFrame) -> DataFrame:
-    """One row per stripped CDT code that has a known service type."""
-    kept = keep_first_procedure(procedure_candidates(procedure_sheet, service_type))
+    """One row per stripped CDT code that has a known service type.
+
+    A candidate with a null name fails the query when evaluated, also where another is kept.
+    """
+    missing = _fail_if(q("name").isNull(), F.concat(F.lit("procedure name is null for code "), q("cdt_code")))
+    candidates = procedure_candidates(procedure_sheet, service_type)
+    kept = keep_first_procedure(candidates.withColumn("name", F.coalesce(q("name"), missing)))
     return kept.select(*PROCEDURE.columns)
 
 
@@ -414,14 +413,7 @@ def build_model(
     before its children read it, so each dimension is computed once.
     """
     done = materialize or (lambda name, df: df)
-    out: dict[str, DataFrame] = {}
-    for t in LOOKUPS:
-        out[t] = done(t, build_lookup_table(sheets[SHEETS[t]], t, scratch))
-    out["procedure"] = done("procedure", build_procedure(sheets["procedure_sheet"], out["service_type"]))
-    out["plan"] = done(
-        "plan",
-        build_plan(sheets["plan_sheet"], out["carrier"], out["plan_type"], out["plan_category"], load_time, scratch),
-    )
+    out = build_dimensions(sheets, load_time, scratch, materialize)
     out["plan_benefit"] = done(
         "plan_benefit",
         build_plan_benefit(
@@ -437,6 +429,25 @@ def build_model(
     return out
 
 
+def build_dimensions(
+    sheets: Mapping[str, DataFrame],
+    load_time: _dt.datetime,
+    scratch: str,
+    materialize=None,
+) -> dict[str, DataFrame]:
+    """The seven tables that the benefit fact refers to, built like :func:`build_model` does."""
+    done = materialize or (lambda name, df: df)
+    out: dict[str, DataFrame] = {}
+    for t in LOOKUPS:
+        out[t] = done(t, build_lookup_table(sheets[SHEETS[t]], t, scratch))
+    out["procedure"] = done("procedure", build_procedure(sheets["procedure_sheet"], out["service_type"]))
+    out["plan"] = done(
+        "plan",
+        build_plan(sheets["plan_sheet"], out["carrier"], out["plan_type"], out["plan_category"], load_time, scratch),
+    )
+    return out
+
+
 def build_one(sheets: Mapping[str, DataFrame], table: str, load_time: _dt.datetime, scratch: str) -> DataFrame:
     """Build a single model table together with only the parents it needs."""
     if table in LOOKUPS:

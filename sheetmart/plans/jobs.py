@@ -29,7 +29,7 @@ from sheetmart.sources.tables import (
     fixed_report,
     publish,
     quote,
-    refresh_table,
+    stage_valid,
     truncate_cascade,
 )
 
@@ -98,10 +98,15 @@ def refresh_one(
     root: str,
     parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Refresh one model table alone: empty its dependents, then replace its rows."""
+    """Refresh one model table alone: check its new rows, empty its dependents, then replace its rows.
+
+    Rows that can't be built or aren't valid fail the refresh before any table changes.
+    """
+    path = stage_valid(df, SPECS[table], root, parents)
     ensure_namespace(spark, namespace)
     truncate_cascade(spark, MODEL, table, namespace, root)
-    return refresh_table(df, SPECS[table], namespace, root, parents)
+    publish(spark, SPECS[table], namespace, path)
+    return spark.table(f"{quote(namespace)}.{quote(table)}")
 
 
 def row_count_report(spark: SparkSession, namespace: str) -> DataFrame:

@@ -55,6 +55,16 @@ def staged_model(spark: SparkSession, sheets, root: str, load_time=RUN_LOAD_TIME
     return model.build_model(sheets, load_time, run, materialize=stage)
 
 
+def staged_dimensions(spark: SparkSession, sheets, root: str) -> dict[str, DataFrame]:
+    """The seven tables that benefits refer to, built once into ``root`` and read back."""
+    run = f"{root}/dimensions-{uuid.uuid4().hex[:12]}"
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        return tbl.stage(tbl.conform(df, model.SPECS[name]), run, name)
+
+    return model.build_dimensions(sheets, RUN_LOAD_TIME, run, materialize=stage)
+
+
 def _lookups(sheets, root: str, names=model.LOOKUPS) -> dict[str, DataFrame]:
     out = {}
     for t in names:
@@ -490,7 +500,7 @@ def unmatched_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labels that loaders drop silently because nothing matches them."""
     _, root = workspace(spark, "unmatched")
     sheets = _sheets(spark, folder)
-    built = staged_model(spark, sheets, root)
+    built = staged_dimensions(spark, sheets, root)
     return diag.unmatched_labels(sheets, built)
 
 
@@ -526,7 +536,7 @@ def benefit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Benefit sheet rows the benefit load drops, with reasons, in a quarantine table."""
     namespace, root = workspace(spark, "benefit-rejects")
     sheets = _sheets(spark, folder)
-    b = staged_model(spark, sheets, root)
+    b = staged_dimensions(spark, sheets, root)
     rej = diag.benefit_rejects(sheets["plan_benefit_sheet"], b["procedure"], b["plan"], b["network_type"], b["service_type"])
     return _quarantine(spark, rej, namespace, root, "plan_benefit_rejects")
 
@@ -553,7 +563,7 @@ def load_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows dropped per sheet and reason."""
     _, root = workspace(spark, "reject-summary")
     sheets = _sheets(spark, folder)
-    return diag.load_reject_summary(sheets, staged_model(spark, sheets, root))
+    return diag.load_reject_summary(sheets, staged_dimensions(spark, sheets, root))
 
 
 def profile_raw_sheets(spark: SparkSession, folder: str) -> DataFrame:

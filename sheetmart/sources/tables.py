@@ -149,19 +149,11 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[q(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
-def refresh_table(
-    df: DataFrame,
-    spec: TableSpec,
-    namespace: str,
-    root: str,
-    parents: Mapping[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Replace all rows of a published table at once, only if the new rows are valid.
+def stage_valid(df: DataFrame, spec: TableSpec, root: str, parents: Mapping[str, DataFrame] | None = None) -> str:
+    """Write the next rows of a table to a new folder and return it, only if they are valid.
 
-    The rows are staged in a new folder and checked for nulls in required
-    columns, repeated keys and (when ``parents`` are given) orphan references.
-    A failure raises :class:`ValidationError` and leaves the table as it was; an
-    empty input publishes an empty table with the declared schema.
+    They are checked for nulls in required columns, repeated keys and (when
+    ``parents`` are given) orphan references; a failure raises :class:`ValidationError`.
     """
     spark = df.sparkSession
     path = f"{root}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
@@ -177,8 +169,23 @@ def refresh_table(
         spec.not_null,
     )
     validate(tables, [checked])
-    publish(spark, spec, namespace, path)
-    return spark.table(f"{quote(namespace)}.{quote(spec.name)}")
+    return path
+
+
+def refresh_table(
+    df: DataFrame,
+    spec: TableSpec,
+    namespace: str,
+    root: str,
+    parents: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Replace all rows of a published table at once, only if :func:`stage_valid` finds them valid.
+
+    A failure leaves the table as it was; an empty input publishes an empty
+    table with the declared schema.
+    """
+    publish(df.sparkSession, spec, namespace, stage_valid(df, spec, root, parents))
+    return df.sparkSession.table(f"{quote(namespace)}.{quote(spec.name)}")
 
 
 def truncate_cascade(spark: SparkSession, specs: Sequence[TableSpec], table: str, namespace: str, root: str) -> list[str]:

@@ -135,9 +135,14 @@ def _serial_to_timestamp(serial: Column, uses_1904: Column) -> Column:
 
 
 def number_text(x: Column) -> Column:
-    """Shortest decimal text of a double; whole numbers without a fraction (``25``)."""
-    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
-    return F.when(whole, x.cast("long").cast("string")).otherwise(x.cast("string"))
+    """Shortest decimal text of a double, without an exponent; whole numbers without a fraction (``25``).
+
+    Numbers from 1e38 up, and digits past the 37th decimal place, are beyond that form.
+    """
+    whole = x.try_cast("decimal(38,0)").cast("string")
+    parts = F.when(F.abs(x) < 10, x.try_cast("decimal(38,37)").cast("string")).otherwise(x.try_cast("decimal(38,18)").cast("string"))
+    plain = F.when(x == F.rint(x), whole).otherwise(F.regexp_replace(parts, r"\.?0+$", ""))
+    return F.coalesce(plain, x.cast("string"))
 
 
 def cell_values(cells: DataFrame) -> DataFrame:
@@ -188,7 +193,7 @@ def name_headers(headers: DataFrame, widths: DataFrame) -> DataFrame:
 
     ``headers`` holds row-1 text per column (null when blank), ``widths`` the
     number of columns of each sheet.  Blank headers become ``Unnamed: n`` and the
-    k-th repeat of a name gets the suffix ``.k``.
+    k-th repeat of a name gets the k-th suffix ``.1``, ``.2`` ... that no header has.
     """
     slots = widths.select(
         "workbook_id", "sheet_name", "sheet_index",
@@ -204,7 +209,11 @@ def name_headers(headers: DataFrame, widths: DataFrame) -> DataFrame:
     rank = F.row_number().over(
         Window.partitionBy("workbook_id", "sheet_index", "_base").orderBy("column_index")
     ) - 1
-    name = F.when(rank == 0, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("."), rank.cast("string")))
+    taken = F.collect_set("_base").over(Window.partitionBy("workbook_id", "sheet_index"))
+    named = named.withColumn("_rank", rank).withColumn("_taken", taken)
+    suffixed = F.transform(F.sequence(F.lit(1), F.size("_taken") + F.col("_rank")), lambda k: F.concat("_base", F.lit("."), k.cast("string")))
+    free = F.filter(suffixed, lambda n: ~F.array_contains("_taken", n))
+    name = F.when(F.col("_rank") == 0, F.col("_base")).otherwise(F.get(free, F.col("_rank") - 1))
     return named.select("workbook_id", "sheet_name", "sheet_index", "column_index", name.alias("column_name"))
 
 
