@@ -135,7 +135,8 @@ def _sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = None
         if new_key.any():
             at = np.flatnonzero(new_key)[-1]
-            waiting = None if several[-1] else (key[at : at + 1].copy(), doc[at : at + 1].copy(), place[at : at + 1].copy())
+            known = several[-1] or place[at] & REPEAT  # what is known as a repeat needs no comparison
+            waiting = None if known else (key[at : at + 1].copy(), doc[at : at + 1].copy(), place[at : at + 1].copy())
         last = key[-1], content[-1]
         out = repeat | open_
         yield _batch(doc=doc[out], place=place[out] & ~REPEAT, key=key[out], repeat=repeat[out])

@@ -146,6 +146,13 @@ def test_repeated_passages_with_odd_ids(spark):
     assert passages.drop_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_known_repeats_under_one_key_stay_repeats():
+    place = 5 * passages.PLACE + 7
+    rows = [passages._batch(key=np.array([3]), content=np.array([c]), doc=np.array([c]), place=np.array([place | passages.REPEAT])) for c in (1, 2)]
+    found = [tuple(r.values()) for batch in passages._sort_out(rows) for r in batch.to_pylist()]
+    assert found == [(1, place, 3, True), (2, place, 3, True)]
+
+
 def test_merged_transforms_name_common_prefixes():
     draw = np.random.default_rng(7)
     pieces = draw.integers(1, 4, (6, 300), np.uint8)
