@@ -18,14 +18,13 @@ def drop_boilerplate(
     site: str = "source",
     sites: int = 10,
     band: float = 0.1,
-    least_chars: int = 16,
 ) -> DataFrame:
     """``docs`` without the lines that stand on ``sites`` different sites or more.
 
     The first such line, by document id and position, stays, so that no content is lost from the
-    whole.  Lines under ``least_chars`` characters without outer blanks always stay.  A HyperLogLog
-    sketch for each line estimates its sites; where the estimate is within ``band`` of the
-    threshold, the exact number decides.  Nulls in ``site`` count as one site.  Null texts stay
+    whole.  Blank lines always stay, as they part paragraphs.  A HyperLogLog sketch for each other
+    line estimates its sites; where the estimate is within ``band`` of the threshold, the exact
+    number decides.  Nulls in ``site`` count as one site.  Null texts stay
     null, texts may become empty, and every row stays.  Rows with equal id and text are treated
     alike.
     """
@@ -39,7 +38,7 @@ def drop_boilerplate(
     )
     place = F.coalesce(F.col(site).cast("string"), F.lit("\0")).alias("site")
     lines = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("version"), place, F.posexplode(split).alias("at", "line"))
-    lines = lines.where(F.length(F.trim("line")) >= least_chars)
+    lines = lines.where(F.col("line").rlike(r"[^\s\p{Z}]"))
     hashes = [F.xxhash64("line").alias(LINE[0]), F.xxhash64(F.lit(1), "line").alias(LINE[1])]
     lines = staged(lines.select("doc", "version", "site", "at", *hashes))
 

@@ -25,7 +25,7 @@ def test_boilerplate_lines_match_exact_counts(spark):
     for i in range(400):
         own = [f"a line that only document {i} has"]
         picked = [line for n, line in enumerate(common) if draw.random() < 0.2 and i % 40 < n]
-        rows.append((i, "\n".join(own + picked + ["", "short"]), "en", f"site{i % 40}"))
+        rows.append((i, "\n".join(own + picked + ["", " \t", "Log in"]), "en", f"site{i % 40}"))
     rows += [(400, None, None, None), (401, "", None, None), (402, common[29], None, None), (402, common[29], None, None)]
 
     sites, first = defaultdict(set), {}
@@ -33,8 +33,8 @@ def test_boilerplate_lines_match_exact_counts(spark):
         for at, line in enumerate((text or "").split("\n")):
             sites[line].add(source)
             first.setdefault(line, (doc, at))
-    shared = {line for line, its in sites.items() if len(its) >= 10 and len(line.strip()) >= 16}
-    assert 3 < len(shared) < 30
+    shared = {line for line, its in sites.items() if len(its) >= 10 and line.strip()}
+    assert "Log in" in shared and 3 < len(shared) < 30
 
     def cleaned(doc, text):
         if text is None:
