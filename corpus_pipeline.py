@@ -29,13 +29,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
+    """One row of each group of near-duplicates, the one with the smallest id.
 
-    Rows that repeat its id stay with it.  Rows without an id can't be named, and all stay.
+    Rows without an id come after all others, and of rows with equal ids one comes first.
     """
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id")
-    named = docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    row, out = free_name(docs, "row"), new_run_folder(spark, "rows")
+    # Only written numbers are sure to be the same each time the rows are read.
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{out}/docs")
+    docs = spark.read.parquet(f"{out}/docs")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col(row).alias("row"))
+    found = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id.row").alias(row))
+    return docs.join(kept, row, "left_semi").drop(row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

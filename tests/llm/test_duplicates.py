@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from sheetmart.llm import interleave, passages, simhash, vectors
 from sheetmart.llm.components import connected_components
 
@@ -73,6 +74,16 @@ def test_simhash_of_an_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(7, texts[0], 1), (7, texts[0], 1), (9, texts[0], 2), (None, texts[0], 3)]
+    rows += [(None, texts[1], 4), (None, texts[1], 4), (3, texts[2], 5), (3, texts[3], 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[2]) == [rows[0], rows[4], rows[6], rows[7]]
+
+
 def test_vectors_against_all_pairs(spark):
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((150, 24))

@@ -110,8 +110,8 @@ def test_pipeline_stages_keep_their_promises(spark, tmp_path):
         docs = after
         counts.append(docs.count())
         if i == 2:
-            assert {r["doc_id"] for r in docs.collect()} == {*range(200), None}
-    assert counts[1] == 202 and counts[2] == 202 and counts[3] == 201
+            assert {r["doc_id"] for r in docs.collect()} == {*range(200)}
+    assert counts[1] == 202 and counts[2] == 202 and counts[3] == 200
     (tmp_path / "in").mkdir()
     docs.write.parquet(f"{tmp_path}/in/documents.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/in").where("size(ids) > 0").count() > 0
