@@ -1,7 +1,7 @@
 """Secrets in texts: known patterns, and strings that look drawn at random.
 
 Two Markov models of characters, one of random strings and one of ordinary identifiers, score
-each long string.  Only Spark's own functions touch the texts; the driver gets counts of
+each string of some length.  Only Spark's own functions touch the texts; the driver gets counts of
 character pairs, of which there are at most 128 x 128 for each model.
 """
 
@@ -19,9 +19,13 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-#: Long strings that may be secrets, and the identifiers and words that ordinary text has.
-LONG = r"[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"[A-Za-z][A-Za-z0-9_-]{5,}"
+#: Strings that may be secrets, and the identifiers, words and numbers that ordinary text has.
+STRING = r"[A-Za-z0-9+/_=-]{12,}"
+ORDINARY = r"[A-Za-z0-9][A-Za-z0-9+/_=-]{5,}"
+#: Shorter strings need as much evidence in all as one of this length, so more per character.
+LONG = 20
+#: What one pair can say for a random string, so that a few rare pairs don't outweigh a whole word.
+MOST = 3.0
 CODES = 128
 
 
@@ -47,16 +51,17 @@ def log_ratios(random: dict[int, int], ordinary: dict[int, int]) -> list[float]:
     """For each pair, how much likelier the second character follows the first in random strings.
 
     Rare pairs lean on an even choice among 64 characters, with the weight of one pair each for
-    random strings and a hundredth for ordinary ones.  Pairs that neither has say nothing.
+    random strings and a hundredth for ordinary ones.  So a pair that neither has speaks for a random
+    string if ordinary ones often go on otherwise, and says nothing if its first character is new.
     """
     ratios = [0.0] * (CODES * CODES)
     for first in range(CODES):
         row = range(first * CODES, (first + 1) * CODES)
         n = [sum(counts.get(pair, 0) for pair in row) for counts in (random, ordinary)]
-        for pair in {*row} & (random.keys() | ordinary.keys()):
+        for pair in row:
             a = (random.get(pair, 0) + 1) / (n[0] + 64)
             b = (ordinary.get(pair, 0) + 0.01) / (n[1] + 0.64)
-            ratios[pair] = math.log(a / b)
+            ratios[pair] = min(math.log(a / b), MOST)
     return ratios
 
 
@@ -71,14 +76,14 @@ def find_secrets(
 ) -> DataFrame:
     """``doc_id``, ``base`` and ``added`` for every row: arrays of spans of secrets.
 
-    ``base`` holds what the known patterns find.  ``added`` holds other strings of 20 characters
-    or more, with a digit, whose log-likelihood ratio is ``least`` or more per character, in
-    kind ``random``.  The values in ``base`` of about ``sample`` documents that have any are the
-    labelled random strings; words and identifiers outside of them, in about ``sample`` documents,
-    the ordinary ones.  A null text counts as empty; rows with equal ids keep a row each.
+    ``base`` holds what the known patterns find.  ``added`` holds other strings of 12 characters
+    or more whose log-likelihood ratio is ``least`` or more per character, in kind ``random``;
+    those under 20 characters need as high a sum as one of 20.  The values in ``base`` of about
+    ``sample`` documents that have any are the labelled random strings; shorter words,
+    identifiers and numbers outside of them, in about ``sample`` documents, the ordinary ones.  A null text counts as empty; rows with equal ids keep a row each.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    more = find_spans(whole, "random", 3, LONG, lambda hit: hit.rlike("[0-9]"), needs=whole.rlike("[0-9]"))
+    more = find_spans(whole, "random", 3, STRING, lambda hit: F.lit(True))
     found = docs.select(F.col(doc_id).alias("doc_id"), base_spans(whole).alias("base"), more.alias("more"))
     found = staged(found).withColumn("more", outside(F.col("more"), F.col("base")))
 
@@ -87,14 +92,15 @@ def find_secrets(
     secret = found.where(F.size("base") > 0).where(draw * rows[1] < sample).select(F.explode("base").alias("span"))
     value = F.regexp_extract("span.hit", "[A-Za-z0-9+/_.=-]+$", 0)
     draw = unsigned_share(F.xxhash64(F.lit(seed), F.col(doc_id), F.length(whole)))
-    plain = F.regexp_replace(F.regexp_replace(whole, ASSIGN, " "), f"{ACCESS}|{HEX}|{LONG}", " ")
+    plain = F.regexp_replace(F.regexp_replace(whole, ASSIGN, " "), f"{ACCESS}|{HEX}|{STRING}", " ")
     words = docs.where(draw * rows[0] < sample).select(F.explode(F.regexp_extract_all(plain, F.lit(ORDINARY), F.lit(0))).alias("word"))
+    words = words.select(F.explode(F.array("word", F.upper("word"))).alias("word"))  # capitals alone make no secret
     table = log_ratios(_pairs(secret.select(value.alias("word"))), _pairs(words))
     ratios = F.expr(f"cast(split('{','.join(f'{x:.4f}' for x in table)}', ',') as array<double>)")
 
     def drawn(span: Column) -> Column:
         total = F.aggregate(pair_codes(span["hit"]), F.lit(0.0), lambda a, pair: a + F.get(ratios, pair))
-        return total >= least * (F.length(span["hit"]) - 1)
+        return total >= least * (F.greatest(F.length(span["hit"]), F.lit(LONG)) - 1)
 
     return found.select("doc_id", "base", F.filter("more", drawn).alias("added"))
 
