@@ -27,19 +27,26 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-
 #: Spelled-out addresses such as ``jo (at) mail (dot) org``, and phone numbers without a plus sign.
 SPELLED_EMAIL = r"[A-Za-z0-9._%+-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,63}){1,8}"
 LOCAL_PHONE = r"(?<![0-9A-Za-z+.,-])\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,5}){2,5}(?![0-9A-Za-z])"
+#: Phone numbers in one or two groups of any length.  The pattern itself asks for 10 digits, so that
+#: a short number before a phone number isn't taken for its first group.
+_TWO_GROUPS = "|".join(rf"\(?[0-9]{{{n}}}(?:\)?[\x20./-]|\))[0-9]{{{10 - n},{15 - n}}}" for n in range(1, 10))
+LOCAL_PHONE += rf"|(?<![0-9A-Za-z+.,-])(?:{_TWO_GROUPS}|[0-9]{{10,15}}(?:[./-][0-9]{{1,5}})?)(?![0-9A-Za-z])"
+
+#: Order numbers have this form as well, so a word against one decides.
+FEW_GROUPS = r"^\(?[0-9]+\)?[\x20./-]?[0-9]+$"
 
 #: Strict forms, listed endings and numbers, and words before a span that speak for or against it.
 FORMS = {
     "email": r"^[A-Za-z0-9][^@(\[]*(?:@|\x20?[(\[]at[)\]]\x20?).*[A-Za-z]{2,}$",
     "ip": r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$",
     "card": r"^[0-9]{4}(?:[\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{2,7}$",
-    "phone": r"^(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-]?[0-9]{3,4}$",
+    "phone": r"^(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?[\x20./-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}$",
 }
 LISTS = {
     "email": r"(?i)(?:com|org|net|edu|gov|info|io|eu|uk|us|ca|de|at|ch|fr|es|it|nl|be|pl|br|mx|in|jp|au)$",
     "ip": r"^(?!0|10\.|127\.|169\.254\.|192\.168\.|22[4-9]|2[3-5])",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
-    "phone": r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?0[1-9]|\(?[2-9][0-9]{2}\)?[\x20.-])",
+    "phone": r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?0[1-9]|\(?[2-9][0-9]{2}\)?[\x20.-]|[2-9][0-9]{2}[2-9][0-9]{6}$)",
 }
 FOR = r"(?i)\b(?:e-?mail|mail|write|contact|call|phone|tel|telephone|mobile|cell|fax|card|visa|credit|ip|address|host|kontakt|anruf|telefon|karte|correo|llame|tel[eé]fono|tarjeta|appelez|t[eé]l[eé]phone|carte)\b"
 AGAINST = r"(?i)\b(?:order|invoice|version|isbn|issn|serial|part|ticket|page|section|chapter|model|code|rev|date|bestellung|rechnung|factura|pedido|commande|facture)\b"
@@ -87,8 +94,11 @@ def _by_kind(span: Column, patterns: dict[str, str]) -> Column:
 
 
 def votes(span: Column) -> Column:
-    """The labelers' votes on a span, 1 for, -1 against and 0 for none: form, list, context."""
-    context = F.when(span["before"].rlike(AGAINST), -1).when(span["before"].rlike(FOR), 1).otherwise(0)
+    """The labelers' votes on a span, 1 for, -1 against and 0 for none: form, list, context.
+
+    Of the words before a span, the nearest that speaks for or against it counts.
+    """
+    context = F.when(span["before"].rlike(f"{AGAINST}(?s:(?!.*{FOR}))"), -1).when(span["before"].rlike(FOR), 1).otherwise(0)
     return F.array(_by_kind(span, FORMS), _by_kind(span, LISTS), context)
 
 
@@ -154,7 +164,8 @@ def find_personal_data(
 
     def sure(span: Column) -> Column:
         odds = F.aggregate(features(span), F.lit(prior), lambda a, f: a + F.coalesce(F.try_element_at(table, f), F.lit(0.0)))
-        return odds >= math.log(least / (1 - least))
+        denied = span["hit"].rlike(FEW_GROUPS) & (votes(span)[2] == -1)
+        return (odds >= math.log(least / (1 - least))) & ~denied
 
     return found.select("doc_id", "base", F.filter("more", sure).alias("added"))
 
