@@ -26,18 +26,18 @@ def common_prefixes(text: np.ndarray, depth: int, shard: int = SHARD) -> np.ndar
 
     ``text`` is cut into rings of ``shard`` bytes, so only positions whose next ``depth`` bytes lie
     in their ring have a meaning; the caller pads for that.  Byte 0 may only separate strings.
-    Symbols are blocks of 4 bytes where these have few enough values, else of 2 bytes.
+    Symbols are blocks of 4, 2 or 1 bytes, the longest that divide ``depth`` and have few enough values.
     """
     n = len(text)
     cuts = np.arange(0, n, shard)
     before = np.arange(n).reshape(1, -1)[0]
     sizes = np.minimum(cuts + shard, n) - cuts
     start, size = np.repeat(cuts, sizes), np.repeat(sizes, sizes)
-    for step in (4, 2):
+    for step in (s for s in (4, 2, 1) if depth % s == 0):
         symbols = np.zeros(n, np.uint32)
         for back in range(step, 0, -1):
             symbols = symbols << np.uint32(8) | text[start + (before - start - back) % size]
-        if step == 2:
+        if step < 4:
             break
         values, symbols = np.unique(symbols, return_inverse=True)
         if len(values) < 1 << 16:

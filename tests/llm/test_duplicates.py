@@ -157,6 +157,16 @@ def test_repeated_passages_with_odd_ids(spark):
     assert passages.drop_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("size", [50, 51])
+def test_passages_that_differ_in_their_last_bytes_stay(spark, size):
+    draw = random.Random(14)
+    shared = ["".join(draw.choices("abc", k=size - 1)) for _ in range(10)]
+    rows = [(i, shared[i % 10] + "".join(draw.choices("abc", k=30 + i))) for i in range(60)]
+    found = passages.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"), size=size).collect()
+    got = sorted((r["doc_id"], r["n_bytes"], [tuple(x) for x in r["removed"]], bytes(r["kept"])) for r in found)
+    assert got == slow_removal(rows, size)
+
+
 def test_known_repeats_under_one_key_stay_repeats():
     place = 5 * passages.PLACE + 7
     rows = [passages._batch(key=np.array([3]), content=np.array([c]), doc=np.array([c]), place=np.array([place | passages.REPEAT])) for c in (1, 2)]
