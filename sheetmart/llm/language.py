@@ -68,11 +68,16 @@ def _ngrams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def sample_labelled(docs: DataFrame, lang: str, per_language: int, seed: int = 5) -> DataFrame:
-    """About ``per_language`` rows of each non-null ``lang``, chosen by a hash of the row's text."""
+    """About ``per_language`` rows of each non-null ``lang``, chosen by a hash of the row's text.
+
+    More than ``MOST_LANGUAGES`` different ones are an error.
+    """
     labelled = docs.where(F.col(lang).isNotNull())
     counts = labelled.groupBy(F.col(lang).alias("its_lang")).agg(F.count(F.lit(1)).alias("rows_of_lang"))
+    if counts.limit(MOST_LANGUAGES + 1).count() > MOST_LANGUAGES:
+        raise ValueError(f"column {lang!r} has more than {MOST_LANGUAGES} languages, too many to learn")
     rate = F.lit(float(per_language)) / F.col("rows_of_lang")
-    joined = labelled.join(F.broadcast(counts.limit(MOST_LANGUAGES)), F.col(lang) == F.col("its_lang"))
+    joined = labelled.join(F.broadcast(counts), F.col(lang) == F.col("its_lang"))
     return joined.where(unsigned_share(F.xxhash64(F.lit(seed), "text")) < rate).drop("its_lang", "rows_of_lang")
 
 

@@ -122,6 +122,14 @@ def test_languages_without_labels(spark):
     assert language.identify(docs, one, name="found").select("found.lang_pred").first()[0] == "en"
 
 
+def test_too_many_languages_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_LANGUAGES", 2)
+    docs = docs_of(spark, [(i, "some text", lang, None) for i, lang in enumerate(["en", "de", "es"])])
+    assert len(language.train(docs.where("lang != 'es'")).languages) == 2
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        language.train(docs)
+
+
 def test_codewords_stay_apart():
     for n in (3, 5, 12, 40):
         code = language.codewords(n).astype(int)
