@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmart.llm import language, lines, mixing, passages, personal, pieces, secrets, simhash, sketches, vectors
+from sheetmart.llm import language, lines, mixing, passages, personal, pieces, secrets, simhash, sketches, toxicity, vectors
 from sheetmart.llm.spans import counted, listed
 
 
@@ -45,6 +45,16 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "language.*")
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from ``labels`` outside the held-out quarter."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    letters = toxicity.count_letters(docs)
+    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"), letters)
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "toxicity.*")
+
+
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(documents(spark, folder))
