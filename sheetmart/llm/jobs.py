@@ -50,8 +50,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    letters = toxicity.count_letters(docs)
-    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"), letters)
+    model = toxicity.train(docs, labels.where(~held_out), toxicity.count_letters(docs))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "toxicity.*")
 
 

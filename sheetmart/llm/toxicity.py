@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.llm.common import text_slices, unsigned_share, with_struct
+from sheetmart.llm.common import staged, text_slices, unsigned_share, with_struct
 
 #: Letters that a character may stand for.
 LOOKALIKES = {
@@ -150,23 +150,38 @@ def _joined(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(
-    docs: DataFrame, letters: np.ndarray, *, text: str = "text", toxic: str = "toxic", per_class: int = 20_000, seed: int = 13
+    docs: DataFrame,
+    labels: DataFrame,
+    letters: np.ndarray,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    toxic: str = "toxic",
+    per_class: int = 20_000,
+    seed: int = 13,
 ) -> ToxicityModel:
     """Learns from about ``per_class`` whole texts of each label 0 and 1, restored first.
 
-    Two thirds of the sample tell which n-grams stand in more toxic texts than chance would put
-    there; the last third gives the curve from their evidence to a probability.  Rows with a null
-    label or text teach nothing.  Without texts of both labels every score is
-    the share of toxic ones, a tenth if there are none at all.
+    ``labels`` has ``doc_id`` and ``toxic``.  The sample is drawn by a hash of the id, before any
+    text is read, so it is small enough to broadcast.  Two thirds of it tell which n-grams stand in
+    more toxic texts than chance would put there; the last third gives the curve from their evidence
+    to a probability.  Rows with a null id, label or text teach nothing, an id with both labels
+    counts as toxic, and an id with several texts gives one.  Without both labels every score is the
+    share of toxic ones, a tenth if there are none at all.
     """
-    rows = docs.where(F.col(toxic).isin(0, 1) & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    plain = ToxicityModel(letters, np.zeros(BUCKETS), np.array([0, 0, np.log((sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 0.9))]))
+    known = labels.where(F.col(toxic).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id"))
+    known = known.agg(F.max(toxic).cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    share = {label: min(1, per_class / size) for label, size in sizes.items()}
+    prior = np.log((sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 0.9))
+    plain = ToxicityModel(letters, np.zeros(BUCKETS), np.array([0, 0, prior]))
     if len(sizes) < 2:
         return plain
-    drawn = unsigned_share(F.xxhash64(F.lit(seed), "text"))
-    rate = F.when(F.col("toxic") == 1, F.lit(per_class / sizes[1])).otherwise(F.lit(per_class / sizes[0]))
-    sample = rows.where(drawn < rate).withColumn("part", F.pmod(F.xxhash64(F.lit(seed + 1), "text"), F.lit(3)))
+    rate = F.when(F.col("toxic") == 1, F.lit(float(share[1]))).otherwise(F.lit(float(share[0])))
+    drawn = F.broadcast(known.where(unsigned_share(F.xxhash64(F.lit(seed), "id")) < rate))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    sample = texts.join(drawn, "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    sample = staged(sample.select("text", "toxic", F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(3)).alias("part")))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), np.int64)
@@ -183,8 +198,8 @@ def train(
     bad, clean, texts = counted["bad"].to_numpy(float), counted["clean"].to_numpy(float), np.array([seen.get(0, 0), seen.get(1, 0)]) + 1.0
     odds = np.log((bad + 0.5) / texts[1]) - np.log((clean + 0.5) / texts[0])
     # A bound on how likely chance alone puts that many of an n-gram's texts among the toxic ones.
-    base, share = texts[1] / texts.sum(), bad / (bad + clean)
-    chance = -(bad * np.log(share / base) + clean * np.log(np.maximum(1 - share, 1e-9) / (1 - base)))
+    base, among = texts[1] / texts.sum(), bad / (bad + clean)
+    chance = -(bad * np.log(among / base) + clean * np.log(np.maximum(1 - among, 1e-9) / (1 - base)))
     evidence = np.zeros(BUCKETS)
     evidence[counted["at"].astype(int)] = np.where((odds > 0) & (chance < CHANCE), odds, 0)
     evidence[0] = 0
@@ -193,11 +208,10 @@ def train(
         for part, grams, ends in _restored(batches, letters):
             yield pa.RecordBatch.from_arrays([part.column(1), *map(pa.array, signs(evidence, grams, ends).T)], ["toxic", "all", "word"])
 
-    known = sample.where("part = 2").mapInArrow(weigh, "toxic int, all double, word double").toPandas()
-    if known["toxic"].nunique() < 2:
+    held = sample.where("part = 2").mapInArrow(weigh, "toxic int, all double, word double").toPandas()
+    if held["toxic"].nunique() < 2:
         return plain
-    share = {label: min(1, per_class / size) for label, size in sizes.items()}
-    curve = _fit(known[["all", "word"]].to_numpy(), known["toxic"].to_numpy(float), known["toxic"].map(share).to_numpy(float))
+    curve = _fit(held[["all", "word"]].to_numpy(), held["toxic"].to_numpy(float), held["toxic"].map(share).to_numpy(float))
     return ToxicityModel(letters, evidence, curve)
 
 

@@ -28,8 +28,9 @@ def made_up(seed, n, insults, share=0.3):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = spark.createDataFrame(made_up(1, 1500, INSULTS) + [(9, None, 1, ""), (9, "x", None, ""), (9, "", 0, "")], SCHEMA)
-    return toxicity.train(docs, toxicity.count_letters(docs))
+    odd = [(None, "idiot", 0, ""), (2000, None, 1, ""), (2001, "x", None, ""), (2002, "", 0, ""), (9, "mill", 0, ""), (9, "mill", 0, "")]
+    docs = spark.createDataFrame(made_up(1, 1500, INSULTS) + odd, SCHEMA)
+    return toxicity.train(docs.drop("toxic"), docs.drop("text"), toxicity.count_letters(docs))
 
 
 @pytest.mark.parametrize("insults", [INSULTS, DISGUISED])
@@ -60,6 +61,6 @@ def test_odd_texts_have_a_score(spark, model):
 @pytest.mark.parametrize("labels", [[], [0, 0, 0], [1, 1], [None]])
 def test_missing_labels_teach_a_constant(spark, labels):
     docs = spark.createDataFrame([(i, "the old mill", label, "") for i, label in enumerate(labels)], SCHEMA)
-    model = toxicity.train(docs, toxicity.count_letters(docs))
+    model = toxicity.train(docs, docs, toxicity.count_letters(docs))
     found = toxicity.score(spark.createDataFrame([(1, "a text", 0, "")], SCHEMA), model).first()["toxicity"]
     assert found["predicted"] == int(1 in labels)
