@@ -209,7 +209,7 @@ def _fail_if(cond, message) -> F.Column:
 
 
 def _ids_folder(scratch: str, table: str) -> str:
-    return f"{scratch}/_ids/{table}-{uuid.uuid4().hex[:12]}"
+    return f"{scratch}/ids/{table}-{uuid.uuid4().hex[:12]}"
 
 
 def build_lookup_table(sheet: DataFrame, table: str, scratch: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Jobs over the benefits model: full refresh, single-table refresh, deletes and merges.
 
-A full refresh builds all eight tables into a fresh staging folder (each table
-is written once and its children read it back), checks every declared
-constraint on the staged rows, and only then switches the published tables to
-the staged folders, parents first.  A build or check failure publishes nothing.
-Staging folders are per run, so the output of a stopped run is never published;
-rerunning with the same sheets and load time writes identical tables.
+A full refresh writes all eight tables as new versions (each table is written
+once and its children read it back), checks every declared constraint on the
+written rows, and only then publishes all of them with one switch
+(:mod:`sheetmart.sources.versions`).  A build or check failure publishes nothing,
+and neither does a stopped run; rerunning with the same sheets and load time
+writes identical tables.
 """
 
 from __future__ import annotations
@@ -16,22 +16,13 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from sheetmart.functions.text import strip_text
 from sheetmart.operators.clean import q
-from sheetmart.operators.integrity import TableSpec, ValidationError, validate
+from sheetmart.operators.integrity import ValidationError, dependents, validate
 from sheetmart.operators.keys import assign_ids, lookup_labels
-from sheetmart.plans.benefits import LOOKUPS, MODEL, SHEETS, SPECS, build_lookup_table, build_model, build_procedure
-from sheetmart.sources.tables import (
-    conform,
-    ensure_namespace,
-    fixed_report,
-    publish,
-    quote,
-    stage_valid,
-    truncate_cascade,
-)
+from sheetmart.plans.benefits import MODEL, SPECS, build_model, build_procedure
+from sheetmart.sources import versions
+from sheetmart.sources.tables import conform, fixed_report, quote, validate_alone
 
 
 def _raised_message(err: Exception) -> str:
@@ -45,8 +36,9 @@ class RefreshStopped(Exception):
 
 
 def model_tables(spark: SparkSession, namespace: str, names=None) -> dict[str, DataFrame]:
-    """The published model tables of ``namespace``."""
-    return {n: spark.table(f"{quote(namespace)}.{quote(n)}") for n in (names or SPECS)}
+    """The published model tables of ``namespace``, all from the same publication."""
+    published = versions.read_published(spark, MODEL, namespace)
+    return {n: published[n] if n in published else spark.table(f"{quote(namespace)}.{quote(n)}") for n in (names or SPECS)}
 
 
 def full_refresh(
@@ -60,33 +52,28 @@ def full_refresh(
     """Rebuild, check and publish all eight model tables; report rows per table.
 
     ``sheets`` maps sheet table names to frames.  ``root`` is a folder shared by
-    all executors; each run stages under ``root/runs/<run id>``.  ``stop`` is
-    called with a step name after each staged table and before each publish.
+    all executors that holds the stored versions of this namespace.  ``stop`` is
+    called with a step name after each staged table, before each step of the
+    publication and before its switch.
     """
-    run = f"{root}/runs/{uuid.uuid4().hex[:12]}"
+    scratch = versions.new_folder(root, "scratch", uuid.uuid4().hex[:12])
     halt = stop or (lambda step: None)
-    paths: dict[str, str] = {}
+    staged: dict[str, str] = {}
 
     def stage(name: str, df: DataFrame) -> DataFrame:
-        spec = SPECS[name]
-        path = f"{run}/{name}"
-        conform(df, spec).write.mode("errorifexists").parquet(path)
-        paths[name] = path
+        staged[name] = versions.stage_version(df, SPECS[name], root)
         halt(f"staged:{name}")
-        return spark.read.schema(spec.schema).parquet(path)
+        return versions.read_version(spark, SPECS[name], root, staged[name])
 
     try:
-        built = build_model(sheets, load_time, run, materialize=stage)
+        built = build_model(sheets, load_time, scratch, materialize=stage)
     except Exception as err:
         if "USER_RAISED_EXCEPTION" in str(err):
             raise ValidationError(_raised_message(err)) from err
         raise
     validate(built, MODEL)
     counts = {n: built[n].count() for n in SPECS}
-    ensure_namespace(spark, namespace)
-    for spec in MODEL:
-        halt(f"publish:{spec.name}")
-        publish(spark, spec, namespace, paths[spec.name])
+    versions.publish_together(spark, MODEL, namespace, root, staged, halt)
     return fixed_report(spark, [(n, counts[n]) for n in SPECS])
 
 
@@ -98,15 +85,16 @@ def refresh_one(
     root: str,
     parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Refresh one model table alone: check its new rows, empty its dependents, then replace its rows.
+    """Refresh one model table alone and empty the tables that refer to it, with one switch.
 
     Rows that can't be built or aren't valid fail the refresh before any table changes.
     """
-    path = stage_valid(df, SPECS[table], root, parents)
-    ensure_namespace(spark, namespace)
-    truncate_cascade(spark, MODEL, table, namespace, root)
-    publish(spark, SPECS[table], namespace, path)
-    return spark.table(f"{quote(namespace)}.{quote(table)}")
+    staged = {table: versions.stage_version(df, SPECS[table], root)}
+    validate_alone(versions.read_version(spark, SPECS[table], root, staged[table]), SPECS[table], parents)
+    for name in dependents(MODEL, table):
+        staged[name] = versions.stage_version(spark.createDataFrame([], SPECS[name].schema), SPECS[name], root)
+    versions.publish_together(spark, MODEL, namespace, root, staged)
+    return model_tables(spark, namespace, [table])[table]
 
 
 def row_count_report(spark: SparkSession, namespace: str) -> DataFrame:
@@ -155,18 +143,11 @@ def delete_cascade(
                 remaining[child.name] = tables[child.name].join(gone, q(ref.column) == F.col("_gone"), "left_anti")
                 queue.append(child.name)
     deleted = {n: pending[n].count() for n in pending}
-    # Children first, so no published child ever refers to a missing parent row.
-    for spec_ in reversed(MODEL):
-        if spec_.name in remaining and deleted.get(spec_.name):
-            path = f"{root}/{spec_.name}/v-{uuid.uuid4().hex[:12]}"
-            conform(remaining[spec_.name], spec_).write.mode("errorifexists").parquet(path)
-            publish(spark, spec_, namespace, path)
+    staged = {n: versions.stage_version(df, SPECS[n], root) for n, df in remaining.items() if deleted.get(n)}
+    versions.publish_together(spark, MODEL, namespace, root, staged)
     return deleted
 
 
-MERGE_SCHEMA = StructType([StructField("source", StringType())])
-
-
 def merge_new_labels(existing: DataFrame, labels: DataFrame, id_col: str, label_col: str, scratch: str) -> DataFrame:
     """Add labels missing from a lookup; existing rows keep their ids.
 
@@ -195,16 +176,15 @@ def merge_new_carriers(
     skipped.  The merged table is published (dependents are untouched, since no
     id changes) and returned with a ``source`` column.
     """
-    current = spark.table(f"{quote(namespace)}.{quote('carrier')}")
+    current = model_tables(spark, namespace, ["carrier"])["carrier"]
     labels = lookup_labels(plan_sheet, "carrier_name", "name")
-    merged = merge_new_labels(current, labels, "carrier_id", "name", f"{root}/_ids/carrier-{uuid.uuid4().hex[:12]}")
-    path = f"{root}/carrier_merge/v-{uuid.uuid4().hex[:12]}"
+    merged = merge_new_labels(current, labels, "carrier_id", "name", versions.new_folder(root, "scratch", f"carrier-{uuid.uuid4().hex[:12]}"))
+    path = versions.new_folder(root, "scratch", f"merge-{uuid.uuid4().hex[:12]}", "carrier")
     merged.write.mode("errorifexists").parquet(path)
     staged = spark.read.parquet(path)
     validate({"carrier": conform(staged, SPECS["carrier"])}, [SPECS["carrier"]])
-    final = f"{root}/carrier/v-{uuid.uuid4().hex[:12]}"
-    conform(staged, SPECS["carrier"]).write.mode("errorifexists").parquet(final)
-    publish(spark, SPECS["carrier"], namespace, final)
+    final = versions.stage_version(staged, SPECS["carrier"], root)
+    versions.publish_together(spark, MODEL, namespace, root, {"carrier": final})
     return staged
 
 
@@ -224,25 +204,15 @@ def merge_new_procedures(
     to a new folder, checked and then published, so a repeat adds nothing.
     Returns the merged rows with ``source`` = ``existing`` or ``new``.
     """
-    current = spark.table(f"{quote(namespace)}.{quote('procedure')}")
+    current = model_tables(spark, namespace, ["procedure"])["procedure"]
     new = build_procedure(new_rows, service_type).join(current.select("cdt_code"), "cdt_code", "left_anti")
     merged = current.select(*SPECS["procedure"].columns, F.lit("existing").alias("source")).unionByName(
         new.select(*SPECS["procedure"].columns, F.lit("new").alias("source"))
     )
-    path = f"{root}/procedure_merge/v-{uuid.uuid4().hex[:12]}"
+    path = versions.new_folder(root, "scratch", f"merge-{uuid.uuid4().hex[:12]}", "procedure")
     merged.write.mode("errorifexists").parquet(path)
     staged = spark.read.parquet(path)
     validate({"procedure": conform(staged, SPECS["procedure"]), "service_type": service_type}, [SPECS["procedure"]])
-    final = f"{root}/procedure/v-{uuid.uuid4().hex[:12]}"
-    conform(staged, SPECS["procedure"]).write.mode("errorifexists").parquet(final)
-    publish(spark, SPECS["procedure"], namespace, final)
+    final = versions.stage_version(staged, SPECS["procedure"], root)
+    versions.publish_together(spark, MODEL, namespace, root, {"procedure": final})
     return staged
-
-
-def build_and_publish_lookup(
-    spark: SparkSession, sheets: Mapping[str, DataFrame], table: str, namespace: str, root: str
-) -> DataFrame:
-    """Build one lookup from its sheet and publish it alone, emptying its dependents."""
-    run = f"{root}/runs/{uuid.uuid4().hex[:12]}"
-    df = build_lookup_table(sheets[SHEETS[table]], table, run)
-    return refresh_one(spark, table, df, namespace, root)

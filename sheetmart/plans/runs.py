@@ -27,6 +27,7 @@ from sheetmart.plans import diagnostics as diag
 from sheetmart.plans import jobs
 from sheetmart.sources import jdbc
 from sheetmart.sources import tables as tbl
+from sheetmart.sources import versions
 from sheetmart.sources import workbook as wb
 
 # The load time every run stamps, so that reruns and comparisons are exact.
@@ -330,6 +331,27 @@ def refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.row_count_report(spark, namespace)
 
 
+def remove_superseded_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that readers see and rows left in storage, after three refreshes, a stopped one and a sweep."""
+    namespace, root = workspace(spark, "sweep")
+    sheets = _sheets(spark, folder)
+    for day in range(3):
+        jobs.full_refresh(spark, sheets, namespace, root, RUN_LOAD_TIME + _dt.timedelta(days=day))
+
+    def stop(step: str) -> None:
+        if step == "staged:plan":
+            raise jobs.RefreshStopped(step)
+
+    try:
+        jobs.full_refresh(spark, sheets, namespace, root, RUN_LOAD_TIME + _dt.timedelta(days=3), stop=stop)
+    except jobs.RefreshStopped:
+        pass
+    versions.remove_superseded(spark, namespace, root)
+    return jobs.row_count_report(spark, namespace).join(versions.stored_rows(spark, model.MODEL, root), "table_name", "left").select(
+        "table_name", "row_count", F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows")
+    )
+
+
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows stored and columns of each table after a full refresh."""
     namespace, root = workspace(spark, "load-report")

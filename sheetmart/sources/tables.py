@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from sheetmart.operators.clean import q
-from sheetmart.operators.integrity import TableSpec, dependents, validate
+from sheetmart.operators.integrity import TableSpec, validate
+
+
+#: The table that names the published version of tables that are published together.
+POINTER = "published_versions"
 
 
 def quote(*parts: str) -> str:
@@ -89,6 +93,13 @@ def read_table(
     return df.where(where) if where else df
 
 
+def drop_table(spark: SparkSession, namespace: str, name: str) -> None:
+    """Drop a table, or the view under its name, if there is one; stored rows stay."""
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        kind = "VIEW" if spark.catalog.getTable(f"{namespace}.{name}").tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {quote(namespace)}.{quote(name)}")
+
+
 def replace_table(df: DataFrame, namespace: str, name: str, root: str) -> DataFrame:
     """Create or replace ``namespace.name`` with exactly ``df``'s rows and schema.
 
@@ -114,7 +125,7 @@ def drop_schema_tables(spark: SparkSession, namespace: str) -> list[str]:
     for t in spark.catalog.listTables(namespace):
         if t.isTemporary or t.tableType == "TEMPORARY":
             continue
-        spark.sql(f"DROP TABLE IF EXISTS {quote(namespace)}.{quote(t.name)}")
+        drop_table(spark, namespace, t.name)
         dropped.append(t.name)
     return dropped
 
@@ -130,10 +141,6 @@ def stage(df: DataFrame, staging: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def staged_path(staging: str, name: str) -> str:
-    return f"{staging}/{name}"
-
-
 def publish(spark: SparkSession, spec: TableSpec, namespace: str, path: str) -> None:
     """Point the published table at the folder ``path`` (create it on first use)."""
     full = f"{quote(namespace)}.{quote(spec.name)}"
@@ -149,27 +156,12 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[q(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
-def stage_valid(df: DataFrame, spec: TableSpec, root: str, parents: Mapping[str, DataFrame] | None = None) -> str:
-    """Write the next rows of a table to a new folder and return it, only if they are valid.
-
-    They are checked for nulls in required columns, repeated keys and (when
-    ``parents`` are given) orphan references; a failure raises :class:`ValidationError`.
-    """
-    spark = df.sparkSession
-    path = f"{root}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
-    conform(df, spec).write.mode("errorifexists").parquet(path)
-    staged = spark.read.schema(spec.schema).parquet(path)
-    tables = {spec.name: staged, **(parents or {})}
-    checked = TableSpec(
-        spec.name,
-        spec.schema,
-        spec.id_col,
-        spec.unique,
-        tuple(r for r in spec.references if parents and r.parent in parents),
-        spec.not_null,
-    )
-    validate(tables, [checked])
-    return path
+def validate_alone(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> None:
+    """Raise :class:`ValidationError` for nulls in required columns, repeated keys and, where
+    ``parents`` has the table referred to, orphan references."""
+    known = tuple(r for r in spec.references if parents and r.parent in parents)
+    checked = TableSpec(spec.name, spec.schema, spec.id_col, spec.unique, known, spec.not_null)
+    validate({spec.name: rows, **(parents or {})}, [checked])
 
 
 def refresh_table(
@@ -179,32 +171,18 @@ def refresh_table(
     root: str,
     parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Replace all rows of a published table at once, only if :func:`stage_valid` finds them valid.
+    """Replace all rows of a published table at once, only if :func:`validate_alone` finds them valid.
 
     A failure leaves the table as it was; an empty input publishes an empty
     table with the declared schema.
     """
-    publish(df.sparkSession, spec, namespace, stage_valid(df, spec, root, parents))
+    path = f"{root}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
+    conform(df, spec).write.mode("errorifexists").parquet(path)
+    validate_alone(df.sparkSession.read.schema(spec.schema).parquet(path), spec, parents)
+    publish(df.sparkSession, spec, namespace, path)
     return df.sparkSession.table(f"{quote(namespace)}.{quote(spec.name)}")
 
 
-def truncate_cascade(spark: SparkSession, specs: Sequence[TableSpec], table: str, namespace: str, root: str) -> list[str]:
-    """Empty every table that refers to ``table``, transitively, children first.
-
-    Each dependent is pointed at a fresh empty folder with its schema.  Returns
-    the emptied table names.
-    """
-    by_name = {s.name: s for s in specs}
-    emptied = []
-    for name in dependents(specs, table):
-        spec = by_name[name]
-        path = f"{root}/{name}/v-{uuid.uuid4().hex[:12]}"
-        spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
-        publish(spark, spec, namespace, path)
-        emptied.append(name)
-    return emptied
-
-
 def insert_rows(df: DataFrame, namespace: str, table: str) -> None:
     """Append ``df`` to an existing table, matching columns by name; extra columns are ignored."""
     spark = df.sparkSession
@@ -222,8 +200,9 @@ def create_tables(spark: SparkSession, specs: Sequence[TableSpec], namespace: st
     parents first as ``specs`` lists them.
     """
     ensure_namespace(spark, namespace)
+    drop_table(spark, namespace, POINTER)
     for spec in reversed(list(specs)):
-        spark.sql(f"DROP TABLE IF EXISTS {quote(namespace)}.{quote(spec.name)}")
+        drop_table(spark, namespace, spec.name)
     created = []
     for spec in specs:
         path = f"{root}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
@@ -245,20 +224,6 @@ def write_load_marker(spark: SparkSession, namespace: str, load_time: _dt.dateti
 REPORT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
-def row_counts(spark: SparkSession, namespace: str, names: Sequence[str]) -> DataFrame:
-    """``table_name, row_count`` for each table, counted where the rows are stored."""
-    parts = [
-        spark.table(f"{quote(namespace)}.{quote(n)}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("table_name"), "row_count"
-        )
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def fixed_report(spark: SparkSession, rows: Sequence[tuple[str, int]]) -> DataFrame:
     """A small report frame from values already computed by the job."""
     return spark.createDataFrame([(n, int(c)) for n, c in rows], REPORT_SCHEMA)
