@@ -68,6 +68,19 @@ def cast_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def _is_finite(x: Column) -> Column:
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+
+def overflows_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
+    """True for a finite double that, once rounded, needs more integer digits than the type holds."""
+    x = _col(c)
+    wide = x.try_cast(DecimalType(38, scale))
+    # Same scale as ``wide``: against decimal(38,0) Spark would round 99999999.99 up first.
+    limit = F.lit(10 ** (precision - scale)).cast(DecimalType(38, scale))
+    return _is_finite(x) & (wide.isNull() | (F.abs(wide) >= limit))
+
+
 def to_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """Round a double to ``decimal(precision, scale)``, half away from zero.
 
@@ -76,17 +89,13 @@ def to_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     holds fails the query instead of silently becoming null.
     """
     x = _col(c)
-    wide = x.try_cast(DecimalType(38, scale))
-    # Same scale as ``wide``: against decimal(38,0) Spark would round 99999999.99 up first.
-    limit = F.lit(10 ** (precision - scale)).cast(DecimalType(38, scale))
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     return (
-        F.when(~finite, F.lit(None).cast(DecimalType(precision, scale)))
+        F.when(~_is_finite(x), F.lit(None).cast(DecimalType(precision, scale)))
         .when(
-            wide.isNull() | (F.abs(wide) >= limit),
+            overflows_decimal(x, precision, scale),
             F.raise_error(F.concat(F.lit(f"value does not fit decimal({precision},{scale}): "), x.cast("string"))),
         )
-        .otherwise(wide.cast(DecimalType(precision, scale)))
+        .otherwise(x.try_cast(DecimalType(38, scale)).cast(DecimalType(precision, scale)))
     )
 
 

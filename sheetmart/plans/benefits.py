@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -360,8 +360,8 @@ def match_benefits(
     )
 
 
-def type_benefits(matched: DataFrame, load_time: _dt.datetime | None) -> DataFrame:
-    """Cast amounts to ``decimal(10,2)`` and flags to booleans; drop notes."""
+def type_benefits(matched: DataFrame, load_time: _dt.datetime | None, also: Sequence[str] = ()) -> DataFrame:
+    """Cast amounts to ``decimal(10,2)`` and flags to booleans; drop notes, keep the columns in ``also``."""
     cols = [
         q("plan_id").cast(LongType()).alias("plan_id"),
         q("cdt_code"),
@@ -375,7 +375,7 @@ def type_benefits(matched: DataFrame, load_time: _dt.datetime | None) -> DataFra
     ]
     if load_time is not None:
         cols.append(F.lit(load_time).cast(TimestampType()).alias("load_timestamp"))
-    return matched.select(*cols)
+    return matched.select(*cols, *[q(c) for c in also])
 
 
 def build_plan_benefit(

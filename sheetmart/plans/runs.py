@@ -23,6 +23,7 @@ from sheetmart.functions.text import to_decimal as money
 from sheetmart.operators import clean, integrity, keys
 from sheetmart.operators.integrity import ValidationError
 from sheetmart.plans import benefits as model
+from sheetmart.plans import comparisons
 from sheetmart.plans import diagnostics as diag
 from sheetmart.plans import jobs
 from sheetmart.sources import jdbc
@@ -550,6 +551,28 @@ def benefit_coinsurance_scale(spark: SparkSession, folder: str) -> DataFrame:
     return diag.coinsurance_scale(built["plan_benefit"], built["plan"], built["carrier"])
 
 
+def refresh_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything in the sheets that would make a full refresh fail."""
+    return comparisons.refresh_blockers(_sheets(spark, folder))
+
+
+def benefit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Plans that contradict themselves on a procedure and network."""
+    _, root = workspace(spark, "benefit-conflicts")
+    sheets = _sheets(spark, folder)
+    b = staged_dimensions(spark, sheets, root)
+    rows = model.benefit_rows(sheets["plan_benefit_sheet"])
+    typed = model.type_benefits(model.match_benefits(rows, b["procedure"], b["plan"], b["network_type"], b["service_type"]), None)
+    return comparisons.benefit_conflicts(typed, b["plan"], b["network_type"])
+
+
+def compare_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """What each plan covers, per network and service type."""
+    _, root = workspace(spark, "compare-plans")
+    sheets = _sheets(spark, folder)
+    return comparisons.compare_plans(sheets["plan_benefit_sheet"], staged_dimensions(spark, sheets, root))
+
+
 def _quarantine(spark: SparkSession, rejects: DataFrame, namespace: str, root: str, name: str) -> DataFrame:
     return tbl.replace_table(rejects, namespace, name, root)
 
