@@ -121,6 +121,18 @@ def refresh_changes(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame])
 # --------------------------------------------------------------------------- among plans
 
 
+def benefits_by_label(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every published benefit row with codes and labels in place of ids, equal rows kept."""
+    label = lambda table, name: tables[table].select(f"{table}_id", F.col(model.SPECS[table].columns[1]).alias(name))
+    plans = tables["plan"].join(label("carrier", "carrier_name"), "carrier_id").join(label("plan_type", "plan_type"), "plan_type_id")
+    plans = plans.join(label("plan_category", "plan_category"), "plan_category_id")
+    plans = plans.select("plan_id", "carrier_name", F.col("code").alias("plan_code"), "plan_type", "plan_category")
+    named = tables["plan_benefit"].join(plans, "plan_id").join(label("network_type", "network_type"), "network_type_id")
+    return named.join(label("service_type", "service_type"), "service_type_id").select(
+        "carrier_name", "plan_code", "plan_type", "plan_category", "cdt_code", "network_type", "service_type", *TERMS
+    )
+
+
 def benefit_conflicts(plan_benefit: DataFrame, plan: DataFrame, network_type: DataFrame) -> DataFrame:
     """Plans that state several combinations of terms for one procedure and network.
 

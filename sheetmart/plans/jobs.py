@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from sheetmart.operators.clean import q
 from sheetmart.operators.integrity import ValidationError, dependents, validate
 from sheetmart.operators.keys import assign_ids, lookup_labels
-from sheetmart.plans.benefits import MODEL, SPECS, build_model, build_procedure
+from sheetmart.plans.benefits import MODEL, SHEET_HEADERS, SHEET_OF_TABLE, SHEETS, SPECS, build_model, build_procedure
 from sheetmart.sources import versions
 from sheetmart.sources.tables import conform, fixed_report, quote, validate_alone
+from sheetmart.sources.workbook import land_workbooks, read_landed_sheet, scan_workbooks
 
 
 def _raised_message(err: Exception) -> str:
@@ -77,6 +78,24 @@ def full_refresh(
     return fixed_report(spark, [(n, counts[n]) for n in SPECS])
 
 
+def landed_sheets(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
+    """The eight model sheets, read from landed raw tables by their headers."""
+    return {SHEETS[t]: read_landed_sheet(spark, namespace, sheet, SHEET_HEADERS[sheet]) for t, sheet in SHEET_OF_TABLE.items()}
+
+
+def refresh_from_workbooks(
+    spark: SparkSession, workbooks: str, namespace: str, root: str, load_time: _dt.datetime, raw_namespace: str | None = None
+) -> DataFrame:
+    """The whole job: land the ``.xlsx`` files in a folder, then rebuild and publish the eight tables.
+
+    Raw tables go to ``raw_namespace``, by default ``{namespace}_raw``.  A missing sheet
+    or header, or rows that fail the refresh, leave the published tables as they were.
+    """
+    raw = raw_namespace or f"{namespace}_raw"
+    land_workbooks(spark, scan_workbooks(spark, workbooks), raw, root, load_time)
+    return full_refresh(spark, landed_sheets(spark, raw), namespace, root, load_time)
+
+
 def refresh_one(
     spark: SparkSession,
     table: str,

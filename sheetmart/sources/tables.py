@@ -95,8 +95,8 @@ def read_table(
 
 def drop_table(spark: SparkSession, namespace: str, name: str) -> None:
     """Drop a table, or the view under its name, if there is one; stored rows stay."""
-    if spark.catalog.tableExists(f"{namespace}.{name}"):
-        kind = "VIEW" if spark.catalog.getTable(f"{namespace}.{name}").tableType == "VIEW" else "TABLE"
+    if spark.catalog.tableExists(quote(namespace, name)):
+        kind = "VIEW" if spark.catalog.getTable(quote(namespace, name)).tableType == "VIEW" else "TABLE"
         spark.sql(f"DROP {kind} {quote(namespace)}.{quote(name)}")
 
 
@@ -112,7 +112,7 @@ def replace_table(df: DataFrame, namespace: str, name: str, root: str) -> DataFr
     df.write.mode("errorifexists").parquet(path)
     full = f"{quote(namespace)}.{quote(name)}"
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet", schema=df.schema)
+    spark.catalog.createTable(quote(namespace, name), path=path, source="parquet", schema=df.schema)
     return spark.table(full)
 
 
@@ -144,11 +144,11 @@ def stage(df: DataFrame, staging: str, name: str) -> DataFrame:
 def publish(spark: SparkSession, spec: TableSpec, namespace: str, path: str) -> None:
     """Point the published table at the folder ``path`` (create it on first use)."""
     full = f"{quote(namespace)}.{quote(spec.name)}"
-    if spark.catalog.tableExists(f"{namespace}.{spec.name}"):
+    if spark.catalog.tableExists(quote(namespace, spec.name)):
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {full}")
     else:
-        spark.catalog.createTable(f"{namespace}.{spec.name}", path=path, source="parquet", schema=spec.schema)
+        spark.catalog.createTable(quote(namespace, spec.name), path=path, source="parquet", schema=spec.schema)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -207,7 +207,7 @@ def create_tables(spark: SparkSession, specs: Sequence[TableSpec], namespace: st
     for spec in specs:
         path = f"{root}/{spec.name}/v-{uuid.uuid4().hex[:12]}"
         spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
-        spark.catalog.createTable(f"{namespace}.{spec.name}", path=path, source="parquet", schema=spec.schema)
+        spark.catalog.createTable(quote(namespace, spec.name), path=path, source="parquet", schema=spec.schema)
         created.append(spec.name)
     return created
 

@@ -45,7 +45,7 @@ def read_version(spark: SparkSession, spec: TableSpec, root: str, version: str)
 
 def current_versions(spark: SparkSession, namespace: str) -> dict[str, str]:
     """Where the published version of each table of ``namespace`` lies; empty before the first publication."""
-    if not spark.catalog.tableExists(f"{namespace}.{POINTER}"):
+    if not spark.catalog.tableExists(quote(namespace, POINTER)):
         return {}
     return {r["table_name"]: r["path"] for r in spark.table(f"{quote(namespace)}.{POINTER}").collect()}
 
@@ -74,8 +74,8 @@ def publish_together(
     if any(not path.startswith(f"{root}/") for path in paths.values()):
         raise ValueError(f"the tables of {namespace} are stored in another folder than {root}")
     pointer = f"{quote(namespace)}.{POINTER}"
-    if not spark.catalog.tableExists(f"{namespace}.{POINTER}"):
-        spark.catalog.createTable(f"{namespace}.{POINTER}", path=_write_pointer(spark, root, {}), source="parquet", schema=_pointer(spark, {}).schema)
+    if not spark.catalog.tableExists(quote(namespace, POINTER)):
+        spark.catalog.createTable(quote(namespace, POINTER), path=_write_pointer(spark, root, {}), source="parquet", schema=_pointer(spark, {}).schema)
     for spec in specs:
         if spec.name not in versions:
             continue
@@ -101,8 +101,8 @@ def _write_pointer(spark: SparkSession, root: str, paths: Mapping[str, str]) ->
 def _ensure_view(spark: SparkSession, spec: TableSpec, namespace: str, root: str) -> None:
     """The view under a table's name; it replaces a plain table, which has no versions."""
     full = f"{quote(namespace)}.{quote(spec.name)}"
-    if spark.catalog.tableExists(f"{namespace}.{spec.name}"):
-        if spark.catalog.getTable(f"{namespace}.{spec.name}").tableType == "VIEW":
+    if spark.catalog.tableExists(quote(namespace, spec.name)):
+        if spark.catalog.getTable(quote(namespace, spec.name)).tableType == "VIEW":
             return
         spark.sql(f"DROP TABLE {full}")
     columns = ", ".join(f"CAST({quote(f.name)} AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in spec.schema)

@@ -18,7 +18,9 @@ workbook's date system.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import re
+import unicodedata
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sheetmart.operators.clean import q
-from sheetmart.sources.tables import drop_schema_tables, ensure_namespace, quote, replace_table
+from sheetmart.sources.tables import drop_schema_tables, drop_table, ensure_namespace, quote, write_load_marker
 from sheetmart.sources import xlsx
 from sheetmart.sources.xlsx import CELL_DDL, decode_batches
 
@@ -230,8 +232,10 @@ def decode_values(cells: DataFrame) -> DataFrame:
     """Header-named data values: ``workbook_id, sheet_name, sheet_index, row_number,
     column_index, column_name, value, value_kind``, one row per non-null value."""
     valued = cell_values(cells)
-    shapes = sheet_shapes(valued)
-    names = name_headers(_header_text(valued), shapes)
+    return _named_values(valued, name_headers(_header_text(valued), sheet_shapes(valued)))
+
+
+def _named_values(valued: DataFrame, names: DataFrame) -> DataFrame:
     data = valued.where((F.col("row_index") >= 2) & F.col("value").isNotNull())
     return data.join(names, ["workbook_id", "sheet_name", "sheet_index", "column_index"]).select(
         "workbook_id",
@@ -262,8 +266,11 @@ def infer_types(cells: DataFrame) -> DataFrame:
     """
     valued = cell_values(cells)
     names = name_headers(_header_text(valued), sheet_shapes(valued))
+    return _column_types(names, _named_values(valued, names))
+
+
+def _column_types(names: DataFrame, values: DataFrame) -> DataFrame:
     columns = names.select("sheet_name", "column_name").distinct()
-    values = decode_values(cells)
     kinds = values.groupBy("sheet_name", "column_name").agg(
         F.bool_and(F.col("value_kind") == "int").alias("_int"),
         F.bool_and(F.col("value_kind").isin("int", "float")).alias("_num"),
@@ -312,6 +319,31 @@ def table_name_of(sheet: str) -> str:
     return re.sub(r"[\W_]+", "_", sheet).lower()
 
 
+def catalog_name(table: str) -> str:
+    """The name a raw table has in the catalog, which takes only ASCII letters, digits and ``_``.
+
+    Other letters lose their accents or drop, and a short digest keeps such names apart:
+    ``société`` becomes ``societe_`` and eight hex digits.
+    """
+    if table.isascii():
+        return table
+    plain = unicodedata.normalize("NFKD", table).encode("ascii", "ignore").decode()
+    return f"{plain}_{hashlib.md5(table.encode()).hexdigest()[:8]}"
+
+
+def stored_names(headers: Sequence[str]) -> list[str]:
+    """Column names for headers in order: the header itself, or with a number where only case tells it from another."""
+    taken = {h.lower() for h in headers}
+    used, out = set(), []
+    for header in headers:
+        name, n = header, 2
+        while name.lower() in used or (name != header and name.lower() in taken):
+            name, n = f"{header} ({n})", n + 1
+        used.add(name.lower())
+        out.append(name)
+    return out
+
+
 class LandingError(Exception):
     """Raised when sheets cannot be landed as distinct raw tables."""
 
@@ -320,40 +352,45 @@ def sheet_table(cells_values: DataFrame, sheet: str, columns: list[tuple[str, st
     """One landed sheet as a wide frame: one row per data row of every workbook.
 
     ``rows`` lists ``(workbook_id, row_number)`` of all data rows, empty inner
-    rows included; ``columns`` is ``[(name, type)]`` in table order.
+    rows included; ``columns`` is ``[(header, type)]`` in table order.  A column's
+    comment is its header, as the column names of a table must differ in more than
+    case.  A sheet without any header gives the one column ``no_columns``.
     """
+    if not columns:
+        return rows.select(F.lit(None).cast("string").alias("no_columns"))
     values = cells_values.where(F.col("sheet_name") == F.lit(sheet))
     wide = values.groupBy("workbook_id", "row_number").agg(
         *[F.max(F.when(F.col("column_name") == F.lit(n), F.col("value"))).alias(f"_c{i}") for i, (n, _) in enumerate(columns)]
     )
     full = rows.join(wide, ["workbook_id", "row_number"], "left")
-    return full.select(*[F.col(f"_c{i}").cast(t).alias(n) for i, (n, t) in enumerate(columns)])
+    names = stored_names([n for n, _ in columns])
+    return full.select(*[F.col(f"_c{i}").cast(t).alias(names[i], metadata={"comment": n}) for i, (n, t) in enumerate(columns)])
 
 
 def sheet_tables(
     spark: SparkSession, cells: DataFrame, scratch: str, as_text: bool = False
 ) -> list[tuple[str, str, DataFrame, list[str]]]:
-    """One raw table frame per sheet name: ``(table_name, sheet_name, frame, column_names)``.
+    """One raw table frame per sheet name: ``(table_name, sheet_name, frame, headers)``.
 
     Columns are the union of the sheet's headers over all workbooks, in header
-    order, typed by :func:`infer_types` (or all text with ``as_text``).  Every
+    order, typed as :func:`infer_types` does (or all text with ``as_text``).  Every
     row from 2 to a sheet's last used row is a table row, empty inner rows
-    included.  Decoded values are written once to ``scratch``.  Only sheet
-    names, column names and types reach the driver.  Raises
-    :class:`LandingError` when two sheets map to the same table name.
+    included.  Decoded values are written once to ``scratch``, by sheet.  Only sheet
+    names, headers and types reach the driver.  Raises :class:`LandingError` when
+    two sheets map to the same table name.
     """
-    values = decode_values(cells)
-    values.write.mode("errorifexists").parquet(scratch)
-    values = spark.read.parquet(scratch)
-    valued = cell_values(cells)
+    decoded = cell_values(cells)
+    decoded.write.partitionBy("sheet_name").mode("errorifexists").parquet(scratch)
+    valued = spark.read.schema(decoded.schema).parquet(scratch)
     shapes = sheet_shapes(valued)
     names = name_headers(_header_text(valued), shapes)
-    types = {} if as_text else {(r.sheet_name, r.column_name): r.data_type for r in infer_types(cells).collect()}
+    values = _named_values(valued, names)
+    types = {} if as_text else {(r.sheet_name, r.column_name): r.data_type for r in _column_types(names, values).collect()}
     order = (
         names.groupBy("sheet_name", "column_name").agg(F.min("column_index").alias("_pos"))
         .orderBy("sheet_name", "_pos", "column_name").collect()
     )
-    sheets = sorted({r.sheet_name for r in cells.select("sheet_name").distinct().collect()})
+    sheets = sorted(r.sheet_name for r in valued.select("sheet_name").distinct().collect())
     by_table: dict[str, list[str]] = {}
     for s in sheets:
         by_table.setdefault(table_name_of(s), []).append(s)
@@ -371,6 +408,27 @@ def sheet_tables(
     return out
 
 
+def write_raw_tables(tables: Sequence[tuple[str, str, DataFrame, list[str]]], root: str) -> list[tuple[str, str, DataFrame, str, int]]:
+    """Write the frames of :func:`sheet_tables`, so that the raw tables can be put in place without a failure.
+
+    Returns ``(table_name, sheet_name, frame, folder, rows)`` for each.
+    """
+    written = []
+    for table, sheet, frame, _ in tables:
+        path = f"{root}/{catalog_name(table)}-{uuid.uuid4().hex[:12]}"
+        frame.write.mode("errorifexists").parquet(path)
+        rows = frame.sparkSession.read.schema(frame.schema).parquet(path).count()
+        written.append((table, sheet, frame, path, rows))
+    return written
+
+
+def put_raw_table(namespace: str, table: str, sheet: str, frame: DataFrame, path: str) -> None:
+    """Make a written sheet the raw table of its name; the sheet's name is the table's comment."""
+    spark = frame.sparkSession
+    drop_table(spark, namespace, catalog_name(table))
+    spark.catalog.createTable(quote(namespace, catalog_name(table)), path=path, source="parquet", schema=frame.schema, description=sheet)
+
+
 def land_workbooks(
     spark: SparkSession,
     cells: DataFrame,
@@ -382,28 +440,26 @@ def land_workbooks(
 ) -> DataFrame:
     """Land every included sheet of every workbook as one raw table, then the marker.
 
-    The raw namespace is wiped first (after the sheet names are checked), each
+    All tables are written first.  Only then is the raw namespace wiped and the new
+    tables put in place, so a landing that fails leaves the earlier tables.  Each
     table holds the union of its sheet's headers with inferred types, and the
-    one-row ``load_timestamp`` marker is written last.  Returns one row per
-    table: ``table_name, sheet_name, row_count, column_names`` (sorted).
-    Only sheet names, column names and types (small) reach the driver.
+    one-row ``load_timestamp`` marker comes last.  Returns one row per table:
+    ``table_name, sheet_name, row_count, column_names`` (the headers, sorted).
+    Only sheet names, headers and types (small) reach the driver.
     """
     halt = stop or (lambda step: None)
     run = f"{root}/landing-{uuid.uuid4().hex[:12]}"
     included = cells.where(~F.col("sheet_name").isin(*skip)) if skip else cells
-    included.write.mode("errorifexists").parquet(f"{run}/cells")
-    fixed = spark.read.parquet(f"{run}/cells")
-    tables = sheet_tables(spark, fixed, f"{run}/values")
+    tables = sheet_tables(spark, included, f"{run}/values")
+    written = write_raw_tables(tables, f"{run}/tables")
     ensure_namespace(spark, namespace)
     drop_schema_tables(spark, namespace)
     halt("wiped")
-    report = []
-    for t, s, frame, cols in tables:
-        table = replace_table(frame, namespace, t, f"{run}/tables")
-        report.append((t, s, table.count(), sorted(cols)))
-        halt(f"landed:{t}")
-    marker = spark.range(1).select(F.lit(load_time).cast("timestamp").alias("load_time"))
-    replace_table(marker, namespace, "load_timestamp", f"{run}/tables")
+    for table, sheet, frame, path, _ in written:
+        put_raw_table(namespace, table, sheet, frame, path)
+        halt(f"landed:{table}")
+    write_load_marker(spark, namespace, load_time, f"{run}/tables")
+    report = [(t, s, rows, sorted(cols)) for (t, s, _, _, rows), (_, _, _, cols) in zip(written, tables, strict=True)]
     report.append(("load_timestamp", None, 1, ["load_time"]))
     return spark.createDataFrame(
         report, "table_name string, sheet_name string, row_count bigint, column_names array<string>"
@@ -412,12 +468,13 @@ def land_workbooks(
 
 def read_landed_sheet(spark: SparkSession, namespace: str, sheet: str, headers: dict[str, str]) -> DataFrame:
     """A landed sheet's columns under model names; fails if the sheet or a header is missing."""
-    table = table_name_of(sheet)
+    table = catalog_name(table_name_of(sheet))
     full = f"{quote(namespace)}.{quote(table)}"
-    if not spark.catalog.tableExists(f"{namespace}.{table}"):
+    if not spark.catalog.tableExists(quote(namespace, table)):
         raise LandingError(f"sheet {sheet!r} was not landed")
     df = spark.table(full)
-    missing = [h for h in headers if h not in df.columns]
+    stored = {f.metadata.get("comment", f.name): f.name for f in df.schema.fields}
+    missing = [h for h in headers if h not in stored]
     if missing:
         raise LandingError(f"sheet {sheet!r} lacks headers {missing}")
-    return df.select(*[q(h).alias(c) for h, c in headers.items()])
+    return df.select(*[q(stored[h]).alias(c) for h, c in headers.items()])
