@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +74,9 @@ def full_refresh(
             raise ValidationError(_raised_message(err)) from err
         raise
     validate(built, MODEL)
-    counts = {n: built[n].count() for n in SPECS}
+    counts = _counts(built)
     versions.publish_together(spark, MODEL, namespace, root, staged, halt)
-    return fixed_report(spark, [(n, counts[n]) for n in SPECS])
+    return fixed_report(spark, list(counts.items()))
 
 
 def landed_sheets(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
@@ -118,8 +119,14 @@ def refresh_one(
 
 def row_count_report(spark: SparkSession, namespace: str) -> DataFrame:
     """``table_name, row_count`` of the eight published tables (values computed now)."""
-    tables = model_tables(spark, namespace)
-    return fixed_report(spark, [(n, tables[n].count()) for n in SPECS])
+    return fixed_report(spark, list(_counts(model_tables(spark, namespace)).items()))
+
+
+def _counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Rows of each model table, counted in one job."""
+    parts = [tables[n].select(F.lit(n).alias("name")) for n in SPECS]
+    found = {r["name"]: r["count"] for r in reduce(DataFrame.unionByName, parts).groupBy("name").count().collect()}
+    return {n: found.get(n, 0) for n in SPECS}
 
 
 def delete_cascade(
