@@ -177,7 +177,24 @@ def _lattice(points: np.ndarray, ends: np.ndarray, model: PieceModel) -> tuple[n
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def segment(words: list[str], model: PieceModel) -> Segmented:
+def segment(words: list[str], model: PieceModel, limit: int = 1 << 17) -> Segmented:
+    """The best segmentation of each word, for about ``limit`` characters at a time.
+
+    A character costs up to a kilobyte for all pieces that end at it, so this bounds the memory.
+    """
+    ends = np.cumsum([0, *map(len, words)])
+    parts, start = [], 0
+    while start < len(words) or not parts:
+        stop = max(int(np.searchsorted(ends, ends[start] + limit, "right")) - 1, start + 1)
+        parts.append(_segment(words[start:stop], model))
+        start = stop
+    before = np.cumsum([0, *[len(p.ids) for p in parts]])
+    starts = [p.starts + shift for p, shift in zip(parts, before[:-1], strict=True)]
+    rest = [np.concatenate([getattr(p, name) for p in parts]) for name in ("sizes", "score", "loss")]
+    return Segmented(np.concatenate([p.ids for p in parts]), np.concatenate(starts), *rest)
+
+
+def _segment(words: list[str], model: PieceModel) -> Segmented:
     """The forward pass over all ``words`` at once, one character after the other."""
     points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -242,7 +259,7 @@ def encode(docs: DataFrame, model: PieceModel, *, text: str = "text", n: int = 3
             units = [UNITS.findall(" " + t) if t else [] for t in texts]
             coded = pa.array(list(itertools.chain.from_iterable(units)), pa.string()).dictionary_encode()
             words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-            if len(known) > 1 << 16:
+            if sum(map(len, known)) > 1 << 18:
                 known.clear()
             yield _encoded(rows, words, codes, np.cumsum([0, *map(len, units)]), model, n, known)
 
@@ -305,22 +322,21 @@ def decode(encoded: DataFrame, model: PieceModel, *, ids: str = "ids", name: str
     sizes = np.fromiter(map(len, model.surface), np.int64, len(model.surface))
     starts = np.cumsum(sizes) - sizes
     flat = np.frombuffer(surface, np.uint8)
-    packed = encoded.select(F.struct(*[F.col(f"`{c}`") for c in encoded.columns]).alias("row"), F.col(ids).cast("array<int>").alias("ids"))
 
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                rows = whole.slice(at, 256)
-                lists = rows.column(1)
-                values = lists.flatten().to_numpy()
-                counts = np.array(lists.value_lengths().fill_null(0))
-                data = flat[ragged(starts[values], sizes[values])]
-                ends = np.concatenate(([0], np.cumsum(sizes[values])))[np.concatenate(([0], np.cumsum(counts)))]
-                text = data.tobytes()
-                texts = [text[a + (b > a) : b].decode(errors="replace") for a, b in itertools.pairwise(ends.tolist())]
-                nulls = lists.is_null().to_numpy(zero_copy_only=False)
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(texts, pa.string(), mask=nulls)], ["row", "text"])
-
-    row = packed.schema["row"].dataType.simpleString()
-    kept = [f"row.`{c}`" for c in encoded.columns if c.lower() != name.lower()]
-    return packed.mapInArrow(work, f"row {row}, text string").select(*kept, F.col("text").alias(name))
+    @F.arrow_udf("string")
+    def spelled(every: pa.Array) -> pa.Array:
+        out = [pa.array([], pa.string())]
+        for at in range(0, len(every), 256):
+            lists = every.slice(at, 256)
+            values = lists.flatten().to_numpy()
+            counts = np.array(lists.value_lengths().fill_null(0))
+            data = flat[ragged(starts[values], sizes[values])]
+            ends = np.concatenate(([0], np.cumsum(sizes[values])))[np.concatenate(([0], np.cumsum(counts)))]
+            text = data.tobytes()
+            texts = [text[a + (b > a) : b].decode(errors="replace") for a, b in itertools.pairwise(ends.tolist())]
+            out.append(pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False)))
+        return pa.concat_arrays(out)
+
+    # Only the ids go through Python; all other columns stay where they are.
+    kept = [F.col(f"`{c}`") for c in encoded.columns if c.lower() != name.lower()]
+    return encoded.select(*kept, spelled(F.col(ids).cast("array<int>")).alias(name))
