@@ -177,7 +177,7 @@ def _lattice(points: np.ndarray, ends: np.ndarray, model: PieceModel) -> tuple[n
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def segment(words: list[str], model: PieceModel, limit: int = 1 << 17) -> Segmented:
+def segment(words: list[str], model: PieceModel, limit: int = 1 << 16) -> Segmented:
     """The best segmentation of each word, for about ``limit`` characters at a time.
 
     A character costs up to a kilobyte for all pieces that end at it, so this bounds the memory.
@@ -203,7 +203,8 @@ def _segment(words: list[str], model: PieceModel) -> Segmented:
     word = np.searchsorted(ends, end, "left") - 1
     # A word has one node more than characters: node = character + number of the word.
     node, local = end + word, end - ends[word]
-    order = np.lexsort((-size, node, local))
+    # By place in the word, then node, then the longest piece first: one key sorts faster than three.
+    order = np.argsort((local * (len(points) + len(words) + 1) + node) * (model.longest + 1) + model.longest - size)
     node, size, entry, score, local, word = (x[order] for x in (node, size, entry, score, local, word))
     best = np.zeros(len(points) + len(words))
     chosen = np.full(len(best), -1)
