@@ -68,17 +68,18 @@ def _ngrams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def sample_labelled(docs: DataFrame, lang: str, per_language: int, seed: int = 5) -> DataFrame:
-    """About ``per_language`` rows of each non-null ``lang``, chosen by a hash of the row's text.
+    """About ``per_language`` different texts of each non-null ``lang``, chosen by a hash of the text.
 
     More than ``MOST_LANGUAGES`` different ones are an error.
     """
     labelled = docs.where(F.col(lang).isNotNull())
-    counts = labelled.groupBy(F.col(lang).alias("its_lang")).agg(F.count(F.lit(1)).alias("rows_of_lang"))
+    texts = labelled.select(F.col(lang).alias("its_lang"), F.xxhash64("text").alias("hash")).distinct()
+    counts = texts.groupBy("its_lang").agg(F.count(F.lit(1)).alias("rows_of_lang"))
     if counts.limit(MOST_LANGUAGES + 1).count() > MOST_LANGUAGES:
         raise ValueError(f"column {lang!r} has more than {MOST_LANGUAGES} languages, too many to learn")
     rate = F.lit(float(per_language)) / F.col("rows_of_lang")
     joined = labelled.join(F.broadcast(counts), F.col(lang) == F.col("its_lang"))
-    return joined.where(unsigned_share(F.xxhash64(F.lit(seed), "text")) < rate).drop("its_lang", "rows_of_lang")
+    return joined.where(unsigned_share(F.xxhash64(F.lit(seed), "text")) < rate).drop("its_lang", "rows_of_lang").distinct()
 
 
 #: A learned model holds a table for each language on the driver.
@@ -90,7 +91,8 @@ def train(docs: DataFrame, *, text: str = "text", lang: str = "lang", per_langua
 
     Executors count the n-grams of the sample; the driver gets one count for each language and
     bucket.  A second pass measures how often each bit comes out right for each language.  Null
-    texts and null languages teach nothing; without any labelled text the model knows no language.
+    texts and null languages teach nothing, and a language whose texts have no letter is not learned;
+    without any labelled text the model knows no language.  Repeated texts count once.
     """
     docs = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     sample = sample_labelled(docs.where("text is not null"), "lang", per_language)
@@ -104,7 +106,7 @@ def train(docs: DataFrame, *, text: str = "text", lang: str = "lang", per_langua
                 np.add.at(total, grams[a:b], 1)
         for name, total in totals.items():
             at = np.flatnonzero(total[:BUCKETS])
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at), pa.array(total[at])], ["lang", "bucket", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(total[at])], ["lang", "bucket", "n"])
 
     counted = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     found = counted.toPandas()
@@ -130,7 +132,7 @@ def _with_trust(model: LanguageModel, sample: DataFrame) -> LanguageModel:
             columns = [rows.column(1), pa.array(right.tolist(), pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "right"])
 
-    checked = sample.mapInArrow(check, "lang string, right array<long>")
+    checked = sample.where(F.col("lang").isin(model.languages)).mapInArrow(check, "lang string, right array<long>")
     rates = checked.groupBy("lang").agg(F.array(*[F.avg(F.col("right")[i]) for i in range(model.code.shape[1])]).alias("rates"))
     trust = np.full(model.code.shape, 0.5)
     for row in rates.collect():

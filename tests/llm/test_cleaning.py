@@ -135,3 +135,13 @@ def test_codewords_stay_apart():
         code = language.codewords(n).astype(int)
         apart = (code.shape[1] - code @ code.T) / 2
         assert min(apart[i, j] for i in range(n) for j in range(i)) >= (2 if n < 6 else 4)
+
+
+def test_languages_that_teach_nothing_or_one_text(spark):
+    # Made-up labels: one language of empty texts, one of digits only, one of a single text in many copies.
+    rows = [("", "xx"), (None, "xx"), ("12 345", "yy")] + [("der hund und die katze schlafen", "de")] * 3000
+    rows += [(f"the dog and the cat sleep near number {i}", "en") for i in range(50)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert model.languages == ["de", "en"]
+    docs = spark.createDataFrame([("the cat and the dog",), ("die katze und der hund",), ("99",)], "text string")
+    assert [r["language"]["lang_pred"] for r in language.identify(docs, model).collect()] == ["en", "de", "und"]
