@@ -333,10 +333,14 @@ def build_plan(
 # --------------------------------------------------------------------------- plan benefit
 
 
-def benefit_rows(plan_benefit_sheet: DataFrame) -> DataFrame:
-    """Benefit rows with all four required columns, projected, stripped and distinct."""
+def benefit_rows(plan_benefit_sheet: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Benefit rows with all four required columns, projected, stripped and distinct.
+
+    Columns in ``also`` are kept as they are; rows that differ in them stay apart.
+    """
     rows = filter_required(plan_benefit_sheet, BENEFIT_REQUIRED).select(
-        *[q(c).cast(StringType()).alias(c) if c in BENEFIT_TEXT else q(c).cast(DoubleType()).alias(c) for c in BENEFIT_PROJECTED]
+        *[q(c).cast(StringType()).alias(c) if c in BENEFIT_TEXT else q(c).cast(DoubleType()).alias(c) for c in BENEFIT_PROJECTED],
+        *[q(c) for c in also],
     )
     return strip_strings(rows).distinct()
 

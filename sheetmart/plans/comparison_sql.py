@@ -12,6 +12,8 @@ from sheetmart.plans.model_sql import (
     PLAN_SQL,
     PROCEDURE_CANDIDATES_SQL,
     SERVICE_TYPE_SQL,
+    flag_sql,
+    money_sql,
     strip_sql,
 )
 
@@ -33,6 +35,34 @@ JOIN ({NETWORK_TYPE_SQL}) n USING (network_type_id) JOIN ({SERVICE_TYPE_SQL}) s
 GROUP BY ALL
 """
 
+# Terms that were not stated at the instant before start a period; the first later
+# instant that does not state them ends it.
+BENEFIT_TERMS_HISTORY_SQL = f"""
+WITH stated AS (
+  SELECT DISTINCT p.code AS plan_code, {strip_sql('b.cdt_code')} AS cdt_code, n.name AS network_type,
+         {{'copay': {money_sql('b.copay')}, 'coinsurance': {money_sql('b.coinsurance')},
+           'annual_max_applies': {flag_sql('b.annual_max_applies')}, 'subject_to_deductible': {flag_sql('b.subject_to_deductible')},
+           'discount_percent': {money_sql('b.discount_percent')}}} AS terms, b.updated_at AS instant
+  FROM plan_benefit_sheet b JOIN ({PLAN_SQL}) p ON {strip_sql('b.plan_name')} = p.name
+  JOIN ({NETWORK_TYPE_SQL}) n ON {strip_sql('b.network_type')} = n.name JOIN ({SERVICE_TYPE_SQL}) s ON {strip_sql('b.service_type')} = s.type
+  WHERE b.carrier_name IS NOT NULL AND b.plan_code IS NOT NULL AND b.updated_at IS NOT NULL
+  AND {strip_sql('b.cdt_code')} IN (SELECT cdt_code FROM ({PROCEDURE_CANDIDATES_SQL}))
+), instants AS (
+  SELECT *, lag(instant) OVER (PARTITION BY plan_code, cdt_code, network_type ORDER BY instant) AS before
+  FROM (SELECT DISTINCT plan_code, cdt_code, network_type, instant FROM stated)
+), starts AS (
+  SELECT s.* FROM stated s JOIN instants i USING (plan_code, cdt_code, network_type, instant)
+  WHERE NOT EXISTS (SELECT 1 FROM stated o WHERE o.plan_code = s.plan_code AND o.cdt_code = s.cdt_code
+                    AND o.network_type = s.network_type AND o.terms = s.terms AND o.instant = i.before)
+)
+SELECT s.plan_code, s.cdt_code, s.network_type, unnest(s.terms), s.instant AS valid_from,
+       (SELECT min(i.instant) FROM instants i WHERE i.plan_code = s.plan_code AND i.cdt_code = s.cdt_code
+        AND i.network_type = s.network_type AND i.instant > s.instant
+        AND NOT EXISTS (SELECT 1 FROM stated o WHERE o.plan_code = i.plan_code AND o.cdt_code = i.cdt_code
+                        AND o.network_type = i.network_type AND o.terms = s.terms AND o.instant = i.instant)) AS valid_to
+FROM starts s
+"""
+
 
 def _overflow(column: str) -> str:
     return f"NOT isnan({column}) AND NOT isinf({column}) AND TRY_CAST(CAST({column} AS VARCHAR) AS DECIMAL(10,2)) IS NULL"

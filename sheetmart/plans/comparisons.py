@@ -8,9 +8,9 @@ benefits, do not multiply the work.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmart.functions.text import is_valid_flag, overflows_decimal
@@ -147,6 +147,18 @@ def benefit_conflicts(plan_benefit: DataFrame, plan: DataFrame, network_type: Da
     return named.select("plan_code", "cdt_code", "network_type", "benefit_rows", "variants")
 
 
+def _benefits_by_plan_name(rows: DataFrame, tables: Mapping[str, DataFrame], also: Sequence[str]) -> DataFrame:
+    """The benefit rows that the load keeps, cast as stored, once for all plans of a name.
+
+    They have ``plan_name`` and ``network_type`` and the columns in ``also`` besides the stored ones.
+    """
+    rows = keep_existing(rows, q("cdt_code"), tables["procedure"], "cdt_code")
+    rows = keep_existing(rows, q("plan_name"), tables["plan"], "name")
+    lookups = [("network_type", tables["network_type"], "name", "network_type_id"), ("service_type", tables["service_type"], "type", "service_type_id")]
+    labelled = resolve_keys(rows, lookups, keep_labels=True).withColumn("plan_id", F.lit(0))
+    return model.type_benefits(labelled, None, also=["plan_name", "network_type", *also])
+
+
 def compare_plans(plan_benefit_sheet: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """What each plan covers per network and service type: procedures, copays and coinsurance.
 
@@ -154,11 +166,7 @@ def compare_plans(plan_benefit_sheet: DataFrame, tables: Mapping[str, DataFrame]
     name first and then joined to the plans of that name, so shared names cost nothing.  Amounts are
     compared as stored; a plan may state coinsurance as a fraction, another as a percent.
     """
-    rows = keep_existing(model.benefit_rows(plan_benefit_sheet), q("cdt_code"), tables["procedure"], "cdt_code")
-    rows = keep_existing(rows, q("plan_name"), tables["plan"], "name")
-    lookups = [("network_type", tables["network_type"], "name", "network_type_id"), ("service_type", tables["service_type"], "type", "service_type_id")]
-    labelled = resolve_keys(rows, lookups, keep_labels=True).withColumn("plan_id", F.lit(0))
-    typed = model.type_benefits(labelled, None, also=["plan_name", "network_type", "service_type"])
+    typed = _benefits_by_plan_name(model.benefit_rows(plan_benefit_sheet), tables, ["service_type"])
     extremes = [f(c).alias(f"{name}_{c}") for c in ("copay", "coinsurance") for name, f in (("min", F.min), ("max", F.max))]
     summed = typed.groupBy("plan_name", "network_type", "service_type").agg(F.count_distinct("cdt_code").alias("procedures"), *extremes)
     carrier = tables["carrier"].select("carrier_id", F.col("name").alias("carrier_name"))
@@ -167,3 +175,33 @@ def compare_plans(plan_benefit_sheet: DataFrame, tables: Mapping[str, DataFrame]
         "plan_code", "plan_name", "carrier_name", "cost", "network_type", "service_type", "procedures",
         "min_copay", "max_copay", "min_coinsurance", "max_coinsurance",
     )
+
+
+def benefit_terms_history(plan_benefit_sheet: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Which terms each plan gave for a procedure and network, and from when until when.
+
+    At every instant at which the sheet's ``updated_at`` states terms for a plan, procedure and
+    network, these come into force and all others end.  Returns one row for each longest unbroken
+    period of the same terms: ``plan_code, cdt_code, network_type``, the terms, ``valid_from`` and
+    ``valid_to``, which is null while they are in force.  Different terms of one instant hold side
+    by side.  Rows without ``updated_at`` state nothing, but still fail the job if the load would
+    fail on them.  Periods are found by plan name and then joined to the plans of that name.
+    """
+    # Notes are no terms: without them fewer rows are distinct, and the scan skips the column.
+    sheet = plan_benefit_sheet.withColumn("notes", F.lit(None).cast("string"))
+    typed = _benefits_by_plan_name(model.benefit_rows(sheet, ["updated_at"]), tables, ["updated_at"])
+    key = ["plan_name", "cdt_code", "network_type"]
+    stated = typed.select(*key, *TERMS, "updated_at").distinct()
+
+    # All windows and the last aggregate share the partitioning of the first.  Rows without an
+    # instant come first, so they number one step before all others and end nothing.
+    instants = Window.partitionBy(*key).orderBy(F.col("updated_at").asc_nulls_first())
+    stated = stated.withColumn("step", F.dense_rank().over(instants))
+    following = Window.partitionBy(*key).orderBy("step").rangeBetween(1, 1)
+    stated = stated.withColumn("until", F.first("updated_at").over(following))
+    same = Window.partitionBy(*key, *TERMS).orderBy("step")
+    periods = stated.withColumn("period", F.col("step") - F.row_number().over(same)).groupBy(*key, *TERMS, "period")
+    found = periods.agg(F.min("updated_at").alias("valid_from"), F.max_by("until", "step").alias("valid_to")).where("valid_from is not null")
+
+    plans = tables["plan"].select(F.col("code").alias("plan_code"), F.col("name").alias("plan_name"))
+    return found.join(plans, "plan_name").select("plan_code", "cdt_code", "network_type", *TERMS, "valid_from", "valid_to")

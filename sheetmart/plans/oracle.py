@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sheetmart.plans.comparison_sql import BENEFIT_CONFLICTS_SQL, COMPARE_PLANS_SQL, REFRESH_BLOCKERS_SQL
+from sheetmart.plans.comparison_sql import BENEFIT_CONFLICTS_SQL, BENEFIT_TERMS_HISTORY_SQL, COMPARE_PLANS_SQL, REFRESH_BLOCKERS_SQL
 from sheetmart.plans.model_sql import COINSURANCE_SCALE_SQL, MERGE_NEW_PROCEDURES_SQL, MODEL_SQL
 
 
@@ -12,6 +12,7 @@ def reference_sql() -> dict[str, str]:
     out["merge_new_procedures"] = MERGE_NEW_PROCEDURES_SQL
     out["benefit_coinsurance_scale"] = COINSURANCE_SCALE_SQL
     out["benefit_conflicts"] = BENEFIT_CONFLICTS_SQL
+    out["benefit_terms_history"] = BENEFIT_TERMS_HISTORY_SQL
     out["compare_plans"] = COMPARE_PLANS_SQL
     out["refresh_blockers"] = REFRESH_BLOCKERS_SQL
     return out

@@ -573,6 +573,13 @@ def compare_plans(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.compare_plans(sheets["plan_benefit_sheet"], staged_dimensions(spark, sheets, root))
 
 
+def benefit_terms_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which terms each plan gave for a procedure and network, and when."""
+    _, root = workspace(spark, "terms-history")
+    sheets = _sheets(spark, folder)
+    return comparisons.benefit_terms_history(sheets["plan_benefit_sheet"], staged_dimensions(spark, sheets, root))
+
+
 def _quarantine(spark: SparkSession, rejects: DataFrame, namespace: str, root: str, name: str) -> DataFrame:
     return tbl.replace_table(rejects, namespace, name, root)
 

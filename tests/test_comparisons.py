@@ -6,11 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from sheetmart.operators.integrity import ValidationError
 from sheetmart.plans import benefits as model
 from sheetmart.plans import comparisons, jobs, runs
-from sheetmart.plans.comparison_sql import BENEFIT_CONFLICTS_SQL, COMPARE_PLANS_SQL, REFRESH_BLOCKERS_SQL
+from sheetmart.plans.comparison_sql import BENEFIT_CONFLICTS_SQL, BENEFIT_TERMS_HISTORY_SQL, COMPARE_PLANS_SQL, REFRESH_BLOCKERS_SQL
 from tests.conftest import duck, rows_of
 
 SHEETS = sorted(set(model.SHEETS.values()))
@@ -20,6 +21,7 @@ SHEETS = sorted(set(model.SHEETS.values()))
     ("job", "sql", "tables"),
     [
         (runs.benefit_conflicts, BENEFIT_CONFLICTS_SQL, "sf0.001"),
+        (runs.benefit_terms_history, BENEFIT_TERMS_HISTORY_SQL, "sf0.001"),
         (runs.compare_plans, COMPARE_PLANS_SQL, "sf0.001"),
         (runs.refresh_blockers, REFRESH_BLOCKERS_SQL, "sf0.001"),
         (runs.refresh_blockers, REFRESH_BLOCKERS_SQL, "odd"),
@@ -103,3 +105,24 @@ def test_rows_that_agree_in_all_terms_are_no_conflict(spark):
     plan = spark.createDataFrame([(1, "P1"), (2, "P2")], "plan_id long, code string")
     network = spark.createDataFrame([(1, "In"), (2, "Out")], "network_type_id long, name string")
     assert [tuple(r) for r in comparisons.benefit_conflicts(benefits, plan, network).collect()] == [("P1", "D1", "In", 4, 2)]
+
+
+def test_terms_end_when_others_are_stated_and_can_return(spark):
+    _, root = runs.workspace(spark, "history")
+    day = lambda n: dt.datetime(2026, 1, n)
+    # Plan, copay and day of each benefit row; both plans named Gold get all of Gold's terms.
+    stated = [("Gold", 5.0, 1), ("Gold", 5.0, 2), ("Gold", 5.001, 2), ("Gold", 7.0, 3), ("Gold", 8.0, 3), ("Gold", 8.0, 4), ("Gold", 5.0, 6), ("Gold", 9.0, None), ("Silver", None, 2)]
+    benefits = [(name, "D1", "In", copay, "yes", f"row {i % 2}") for i, (name, copay, _) in enumerate(stated)]
+    sheets = small_sheets(spark, [("P1", "Gold", 1.0), ("P2", "Gold", 1.0), ("P3", "Silver", None)], [])
+    columns = sheets["plan_benefit_sheet"].schema
+    rows = [("Acme", "any", n, c, "Basic", net, copay, None, flag, None, None, notes, at and day(at)) for (n, c, net, copay, flag, notes), (_, _, at) in zip(benefits, stated, strict=True)]
+    sheet = lambda rows: spark.createDataFrame(rows, StructType([*columns, StructField("updated_at", TimestampType())]))
+    tables = runs.staged_dimensions(spark, sheets, root)
+    found = comparisons.benefit_terms_history(sheet(rows + rows[:3]), tables).select("plan_code", "copay", "valid_from", "valid_to")
+    gold = [("5.00", 1, 3), ("7.00", 3, 4), ("8.00", 3, 6), ("5.00", 6, None)]
+    expected = [(p, Decimal(c), day(a), b and day(b)) for p in ("P1", "P2") for c, a, b in gold] + [("P3", None, day(2), None)]
+    assert rows_of(found.collect()) == rows_of(expected)
+    # Made-up flag text that no load accepts fails the job, also on a row without a time.
+    bad = [(*rows[7][:8], "maybe", *rows[7][9:])]
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        comparisons.benefit_terms_history(sheet(rows + bad), tables).collect()
