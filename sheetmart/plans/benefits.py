@@ -456,9 +456,8 @@ def build_one(sheets: Mapping[str, DataFrame], table: str, load_time: _dt.dateti
     """Build a single model table together with only the parents it needs."""
     if table in LOOKUPS:
         return build_lookup_table(sheets[SHEETS[table]], table, scratch)
-    service_type = build_lookup_table(sheets["service_type_sheet"], "service_type", scratch)
     if table == "procedure":
-        return build_procedure(sheets["procedure_sheet"], service_type)
+        return build_procedure(sheets["procedure_sheet"], build_lookup_table(sheets["service_type_sheet"], "service_type", scratch))
     plan = build_plan(
         sheets["plan_sheet"],
         build_lookup_table(sheets["carrier_sheet"], "carrier", scratch),
@@ -469,6 +468,7 @@ def build_one(sheets: Mapping[str, DataFrame], table: str, load_time: _dt.dateti
     )
     if table == "plan":
         return plan
+    service_type = build_lookup_table(sheets["service_type_sheet"], "service_type", scratch)
     procedure = build_procedure(sheets["procedure_sheet"], service_type)
     network_type = build_lookup_table(sheets["network_type_sheet"], "network_type", scratch)
     return build_plan_benefit(
