@@ -25,7 +25,7 @@ from sheetmart.operators.integrity import ValidationError
 from sheetmart.plans import benefits as model
 from sheetmart.plans import comparisons
 from sheetmart.plans import diagnostics as diag
-from sheetmart.plans import jobs
+from sheetmart.plans import exports, jobs
 from sheetmart.sources import jdbc
 from sheetmart.sources import tables as tbl
 from sheetmart.sources import versions
@@ -580,6 +580,12 @@ def benefit_terms_history(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.benefit_terms_history(sheets["plan_benefit_sheet"], staged_dimensions(spark, sheets, root))
 
 
+def export_carrier_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows in each sheet of the workbooks that are written for each carrier."""
+    _, root = workspace(spark, "carrier-workbooks")
+    return exports.export_carrier_workbooks(staged_model(spark, _sheets(spark, folder), root), f"{root}/workbooks", root)
+
+
 def _quarantine(spark: SparkSession, rejects: DataFrame, namespace: str, root: str, name: str) -> DataFrame:
     return tbl.replace_table(rejects, namespace, name, root)
 

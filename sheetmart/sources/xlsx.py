@@ -75,6 +75,7 @@ CELL_DDL = (
 )
 
 _REF = re.compile(r"([A-Z]+)(\d+)")
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def column_number(letters: str) -> int:
@@ -86,10 +87,13 @@ def column_number(letters: str) -> int:
 
 
 def _text_of(el) -> str:
-    """Text of a string item: its ``<t>``, or its rich-text runs joined; phonetic runs are skipped."""
+    """Text of a string item: its ``<t>``, or its rich-text runs joined; phonetic runs are skipped.
+
+    Characters that XML can't hold are stored as ``_x000D_`` and the like.
+    """
     plain = [t.text or "" for t in el.findall(f"{NS}t")]
     runs = [t.text or "" for r in el.findall(f"{NS}r") for t in r.findall(f"{NS}t")]
-    return "".join(plain + runs)
+    return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), "".join(plain + runs))
 
 
 def _shared_strings(z: zipfile.ZipFile, name: str | None) -> list[str]:
