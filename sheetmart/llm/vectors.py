@@ -22,20 +22,22 @@ def near_vectors(
     least: float = 0.98,
     trees: int = 4,
     leaf: int = 1024,
-    overlap: float = 0.03,
+    overlap: float = 0.1,
     shard: int = 2048,
     seed: int = 11,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     Vectors with equal labels are linked at a cosine of ``least`` or more, computed in double
-    precision.  ``n_links`` counts the ids linked directly, ``component_id`` is the smallest id
+    precision.  ``n_links`` counts the links to rows with other ids, ``component_id`` is the smallest id
     that links reach, and the row with that id is ``kept``.  Null, empty and zero vectors, vectors
     with null or non-finite components, and null labels link with nothing.  Rows with equal id
-    share a result; a null id links with nothing.  Vectors of different lengths never link.
+    share a result, in which the links of all of them count; a null id links with nothing.  Vectors of different lengths never link.
 
     Each tree halves the unit vectors again and again along random directions, until a label's
     largest leaves hold about ``leaf``; a vector within ``overlap`` of a split goes to both sides.
+    That distance is in units of how far unit vectors of their length spread along a direction, so
+    about 8% of them do, however long they are: ten splits and four trees make nine copies of each.
     Only vectors that share a leaf are compared, large leaves in shards, all against all.  A pair
     is missed only if every tree parts it; the tests measure recall against all pairs.
     """
@@ -99,7 +101,8 @@ def _leaves(units: np.ndarray, depth: int, overlap: float, seed: int, tree: int)
             continue
         way = np.random.default_rng((seed, node, units.shape[1])).standard_normal(units.shape[1])
         along = units[rows] @ (way / np.linalg.norm(way))
-        todo += [(2 * node, rows[along < overlap]), (2 * node + 1, rows[along >= -overlap])]
+        both = overlap / np.sqrt(units.shape[1])
+        todo += [(2 * node, rows[along < both]), (2 * node + 1, rows[along >= -both])]
 
 
 def tie(tied: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

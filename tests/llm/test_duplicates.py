@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import random
 import re
 
@@ -110,6 +111,25 @@ def test_vectors_against_all_pairs(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [64, 768])
+def test_deep_trees_keep_near_vectors_together_in_few_copies(length):
+    draw = np.random.default_rng(7)
+    first = draw.standard_normal((2000, length))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = draw.standard_normal((2000, length))
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    second = 0.98 * first + np.sqrt(1 - 0.98**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    together, copies = np.zeros(2000, bool), 0
+    overlap = inspect.signature(vectors.near_vectors).parameters["overlap"].default
+    for tree in range(4):
+        for _, rows in vectors._leaves(np.concatenate([first, second]), 10, overlap, 11 + tree, tree):
+            copies += len(rows)
+            inside = np.bincount(rows % 2000, minlength=2000)
+            together |= inside == 2
+    assert together.mean() > 0.98
+    assert copies / 4000 < 10
+
+
 def slow_removal(rows, size):
     """Per row: bytes, removed runs and what is left, by a set of all strings of ``size`` bytes."""
     seen, out = set(), []
