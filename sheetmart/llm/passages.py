@@ -4,12 +4,15 @@ Every string of 100 bytes, a window, belongs to the least hash of the short stri
 windows meet under one key, and neighbouring windows travel as one segment.  Segments with equal
 bytes need no further look: all but the first are repeats.  Where a key has segments with different
 bytes, these go through a merge of Burrows-Wheeler transforms, whose intervals of suffixes with a
-common prefix of 100 bytes are the repeated windows.
+common prefix of 100 bytes are the repeated windows.  Keys too common for one merge are split by
+longer strings first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,10 @@ GRAM = 24
 #: A place holds the byte where a segment starts, whether it is known as a repeat, and its windows.
 REPEAT, PLACE = 1 << 10, 1 << 11
 BLOCK = 1 << 18
-#: From this many different segments on, the windows of a key are dealt out one by one.
+#: The windows of a key with more different segments are dealt anew, by longer strings.
 HOT = 2000
+#: Bytes of different segments under such a longer string, beyond which each window gets its own key.
+WIDE = 1 << 19
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -63,17 +68,17 @@ def _shifts(width: int) -> Iterator[int]:
         reach += step
 
 
-def segments(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+def segments(data: np.ndarray, ends: np.ndarray, size: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """Key, hash of the bytes, start and number of windows of each segment in some texts.
 
-    A segment's windows have the same short string as their least, at the same place.
+    A segment's windows have the same string of ``gram`` bytes as their least, at the same place.
     """
     if len(data) < size:
         none = np.zeros(0, np.uint64)
         return none, none, none.astype(np.int64), none.astype(np.int64)
     hashes = Hashes(data)
-    least = hashes.all(min(GRAM, size))
-    width = size - min(GRAM, size) + 1
+    least = hashes.all(min(gram, size))
+    width = size - min(gram, size) + 1
     n = len(data) - size + 1
     at = np.arange(len(least), dtype=np.int32)
     for shift in _shifts(width):
@@ -143,51 +148,77 @@ def _sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the segments that the rows list; those of hot keys as the hash of each window."""
+    """The bytes of the segments that the rows list; those of hot keys are dealt by longer strings."""
     unzip = zstandard.ZstdDecompressor().decompress
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
         rows: list[tuple] = []
+        hot: list[tuple] = []
         for doc, text, listed in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
             data = unzip(text)
             for item in listed:
                 start, count = divmod(item["place"], PLACE)
-                part = data[start : start + count + size - 1]
-                if item["hot"]:
-                    hashes = Hashes(np.frombuffer(part, np.uint8)).all(size).view(np.int64).tolist()
-                    rows += [(h, doc, (start + i) * PLACE + 1, None) for i, h in enumerate(hashes)]
-                else:
-                    rows.append((item["key"], doc, item["place"], part))
-            if len(rows) > 10_000:
-                yield _rows(rows, kinds)
-                rows = []
-        if rows:
-            yield _rows(rows, kinds)
-
-
-def _rows(rows: list[tuple], kinds: list[pa.DataType]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "doc", "place", "part"])
-
-
-def _compare(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Repeated windows among segments that come by key and place, some hundred kilobytes at once."""
-    last, held, held_bytes = None, [], 0
-    for batch in batches:
-        key, doc, place = (batch.column(i).to_numpy() for i in range(3))
-        lone = batch.column(3).is_null().to_numpy(zero_copy_only=False)
-        before = np.concatenate(([key[0] if last == key[:1] else ~key[0]], key[:-1])) if len(key) else key
-        again = lone & (key == before)
-        yield _batch(doc=doc[again], place=place[again])
-        parts = batch.column(3).to_pylist()
-        for i in np.flatnonzero(~lone).tolist():
-            if held_bytes > BLOCK and key[i] != held[-1][0]:
-                yield repeated_windows(held, size)
-                held, held_bytes = [], 0
-            held.append((key[i], doc[i], place[i], parts[i]))
-            held_bytes += len(parts[i])
-        last = key[-1] if len(key) else last
-    if held:
-        yield repeated_windows(held, size)
+                row = item["key"], doc, item["place"], data[start : start + count + size - 1]
+                (hot if item["hot"] else rows).append(row)
+            if len(rows) + len(hot) > 10_000:
+                yield _rows(rows + _dealt_anew(hot, size, (GRAM + size) // 2))
+                rows, hot = [], []
+        yield _rows(rows + _dealt_anew(hot, size, (GRAM + size) // 2))
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    """Segments as a batch; a repeat needs no bytes."""
+    columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["key", "doc", "place", "part"])
+
+
+def _dealt_anew(rows: list[tuple], size: int, gram: int) -> list[tuple]:
+    """The windows of some segments as segments by their least string of ``gram`` bytes."""
+    ends = np.cumsum([0] + [len(part) for *_, part in rows])
+    key, _, start, count = segments(np.frombuffer(b"".join(r[3] for r in rows), np.uint8), ends, size, gram)
+    row = np.searchsorted(ends, start, "right") - 1
+    out = []
+    for k, i, at, n in zip(key.view(np.int64).tolist(), row.tolist(), (start - ends[row]).tolist(), count.tolist(), strict=True):
+        _, doc, place, part = rows[i]
+        out.append((k, doc, (place // PLACE + at) * PLACE + n, part[at : at + n + size - 1]))
+    return out
+
+
+def _compare(batches: Iterable[pa.RecordBatch], size: int, deal: bool) -> Iterator[pa.RecordBatch]:
+    """Repeats among segments that come by key, bytes and place, some hundred kilobytes at once.
+
+    A segment with the bytes of the one before is a repeat; the others of a key are merged.  With
+    ``deal``, a key with too many bytes for one merge has its windows returned one by one instead,
+    under keys that only equal windows share.
+    """
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    pool, pooled, copies = [], 0, []
+    for _, group in groupby(rows, itemgetter(0)):
+        held, length, last, wide = [], 0, None, False
+        for row in group:
+            if row[3] == last:
+                copies.append((None, *row[1:3], None))
+                if len(copies) > 10_000:
+                    yield _rows(copies)
+                    copies = []
+                continue
+            held.append(row)
+            last = row[3]
+            length += len(last)
+            if deal and length > WIDE:
+                yield _rows(_dealt_anew(held, size, size))
+                held, length, wide = [], 0, True
+        if wide:
+            yield _rows(_dealt_anew(held, size, size))
+            continue
+        pool += held
+        pooled += length
+        if pooled > BLOCK:
+            yield repeated_windows(pool, size)
+            pool, pooled = [], 0
+    yield _rows(copies)
+    if pool:
+        yield repeated_windows(pool, size)
 
 
 def repeated_windows(rows: list[tuple], size: int) -> pa.RecordBatch:
@@ -215,7 +246,8 @@ def repeated_windows(rows: list[tuple], size: int) -> pa.RecordBatch:
     first[1:] &= ~again[:-1] | (nth[1:] == 0)
     runs = np.flatnonzero(first)
     long = np.bincount(np.cumsum(first)[again] - 1, minlength=len(runs)) if len(runs) else runs
-    return _batch(doc=doc[row[runs]], place=(start[row[runs]] + nth[runs]) * PLACE + long)
+    places = (start[row[runs]] + nth[runs]) * PLACE + long
+    return _rows([(None, d, p, None) for d, p in zip(doc[row[runs]].tolist(), places.tolist(), strict=True)])
 
 
 def _numbered(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -247,11 +279,16 @@ def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     listed = unclear.join(hot, "key", "left").groupBy("doc").agg(F.collect_list(item).alias("items"))
     zipped = rows.select("doc", "doc_id", packed("text").alias("text"))
     cut = zipped.join(listed, "doc").select("doc", "text", "items")
-    cut = cut.mapInArrow(lambda b: _cut(b, size), "key long, doc long, place long, part binary")
-    met = cut.repartition("key").sortWithinPartitions("key", "doc", "place")
-    more = met.mapInArrow(lambda b: _compare(b, size), "doc long, place long")
+    kinds = "key long, doc long, place long, part binary"
+
+    def compared(found: DataFrame, deal: bool) -> DataFrame:
+        met = found.repartition("key").sortWithinPartitions("key", "part", "doc", "place")
+        return met.mapInArrow(lambda b: _compare(b, size, deal), kinds)
+
+    first = staged(compared(cut.mapInArrow(lambda b: _cut(b, size), kinds), True))
+    more = first.where("part is null").unionByName(compared(first.where("part is not null"), False))
 
-    repeats = sorted_out.where("repeat").select("doc", "place").unionByName(more)
+    repeats = sorted_out.where("repeat").select("doc", "place").unionByName(more.select("doc", "place"))
     places = repeats.groupBy("doc").agg(F.collect_list("place").alias("places"))
     joined = zipped.join(places, "doc", "left").select("doc_id", "text", "places")
     kind = joined.schema["doc_id"].dataType.simpleString()

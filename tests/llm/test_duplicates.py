@@ -146,9 +146,10 @@ def slow_removal(rows, size):
     return out
 
 
-@pytest.mark.parametrize("hot", [2000, 3])
-def test_repeated_passages_match_a_set_of_all_windows(spark, monkeypatch, hot):
+@pytest.mark.parametrize(("hot", "wide"), [(2000, 1 << 19), (3, 1 << 19), (1, 300)])
+def test_repeated_passages_match_a_set_of_all_windows(spark, monkeypatch, hot, wide):
     monkeypatch.setattr(passages, "HOT", hot)
+    monkeypatch.setattr(passages, "WIDE", wide)
     draw = random.Random(6)
     word = lambda: "".join(draw.choices("abcdefgü", k=draw.randint(2, 9)))
     shared = [" ".join(word() for _ in range(draw.randint(15, 60))) for _ in range(12)]
