@@ -7,40 +7,46 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetmart.llm.common import unsigned_share
 
-def with_next(rows: DataFrame, by: str, column: str, name: str) -> DataFrame:
+
+def with_next(rows: DataFrame, by: str, column: str, name: str, ranges: int = 0) -> DataFrame:
     """``rows`` with ``name``: what ``column`` holds in the next row by ``by``, a whole number.
 
     The last row gets the value of the first.  Nulls in ``by`` come first; rows equal in ``by``
-    follow each other by a hash of ``column``.  Rows are dealt into ranges of ``by``, four times as
-    many as shuffle partitions, and the first row of each range is also sent to the range before it.
+    follow each other by a hash of ``column``.  Rows are dealt into ranges of ``by``, ``ranges`` or
+    four times as many as shuffle partitions, whichever is more, and the first row of each range is
+    also sent to the range before it.  A value of ``by`` that fills several ranges is split by that hash.
     """
     spark = rows.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(ranges, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = F.coalesce(F.col(by).cast("long"), F.lit(-(1 << 63)))
     shares = [i / ranges for i in range(1, ranges)]
-    cuts = rows.select(F.percentile_approx(order, shares, 100 * ranges)).first()[0] or []
-    starts = np.unique(np.array(cuts, np.int64))
-
-    def deal(bounds: np.ndarray):
-        @F.pandas_udf("long")
-        def range_of(key: pd.Series) -> pd.Series:
-            return pd.Series(np.searchsorted(bounds, key.to_numpy(np.int64), "right"))
-
-        return range_of(order)
-
-    least = rows.groupBy(deal(starts).alias("range")).agg(F.min(order).alias("least"))
-    starts = np.sort(np.array([r["least"] for r in least.collect()], np.int64))
+    cuts = np.array(rows.select(F.percentile_approx(order, shares, 20 * ranges)).first()[0] or [], np.int64)
+    split = len(np.unique(cuts)) < len(cuts)
+    # The hash needs the whole column, so it is left out where no value fills several ranges.
+    share = unsigned_share(F.xxhash64(F.col(f"`{column}`"))) if split else F.lit(0.0)
+
+    @F.pandas_udf("long")
+    def range_of(key: pd.Series, share: pd.Series) -> pd.Series:
+        low, high = (np.searchsorted(cuts, key.to_numpy(np.int64), side) for side in ("left", "right"))
+        return pd.Series(np.where(high > low, low + 1 + (share.to_numpy() * (high - low)).astype(np.int64), low))
+
+    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), order.alias("key"), share.alias("share"))
+    place = F.struct("key", "share")
+    found = packed.select("key", "share", range_of("key", "share").alias("range")).groupBy("range").agg(F.min(place).alias("least"))
+    firsts = sorted((r["range"], *r["least"]) for r in found.collect())
+    numbers, keys, parts = (np.array(c) for c in zip(*firsts, strict=True)) if firsts else [np.zeros(0)] * 3
 
     @F.pandas_udf("array<long>")
-    def ranges_of(key: pd.Series) -> pd.Series:
-        keys = key.to_numpy(np.int64)
-        own = np.searchsorted(starts, keys, "right") - 1
-        return pd.Series([[i, (i - 1) % len(starts)] if first else [i] for i, first in zip(own.tolist(), starts[own] == keys, strict=True)])
+    def ranges_of(key: pd.Series, share: pd.Series, own: pd.Series) -> pd.Series:
+        at = np.searchsorted(numbers, own.to_numpy())
+        first = (keys[at] == key.to_numpy()) & (parts[at] == share.to_numpy())
+        return pd.Series([[i, (i - 1) % len(numbers)] if f else [i] for i, f in zip(at.tolist(), first.tolist(), strict=True)])
 
-    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), order.alias("key"))
-    dealt = packed.withColumn("ranges", ranges_of("key")).select("row", "key", F.posexplode("ranges").alias("guest", "range"))
+    to = ranges_of("key", "share", range_of("key", "share"))
+    dealt = packed.withColumn("ranges", to).select("row", "key", F.posexplode("ranges").alias("guest", "range"))
     value = F.col(f"row.`{column}`")
-    window = Window.partitionBy("range").orderBy("guest", "key", F.xxhash64(value))
-    found = dealt.withColumn("next", F.lead(F.struct(value.alias("value"))).over(window))
-    return found.where("guest = 0").select("row.*", F.col("next.value").alias(name))
+    window = Window.partitionBy("range").orderBy("guest", "key", unsigned_share(F.xxhash64(value)), F.xxhash64(value))
+    following = dealt.withColumn("next", F.lead(F.struct(value.alias("value"))).over(window))
+    return following.where("guest = 0").select("row.*", F.col("next.value").alias(name))

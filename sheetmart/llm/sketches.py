@@ -25,6 +25,8 @@ from sheetmart.llm.order import with_next
 #: Cells of a fingerprint; each paragraph goes to one cell in each third of a table.
 CELLS = 18
 WORDS = 16
+#: Bytes of text that one task compares with their edited versions.
+RANGE = 1 << 26
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -173,7 +175,8 @@ def compare_edits(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
     texts count as empty.  Texts travel compressed, and are put together where they are compared.
     """
     zipped = docs.select(F.col(doc_id).alias("doc_id"), packed(F.coalesce(text, F.lit(""))).alias("text"))
-    rows = with_next(zipped, "doc_id", "text", "next")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    rows = with_next(zipped, "doc_id", "text", "next", ranges=size // RANGE)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unzip = zstandard.ZstdDecompressor().decompress
