@@ -21,7 +21,7 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 #: Strings that may be secrets, and the identifiers, words and numbers that ordinary text has.
 STRING = r"[A-Za-z0-9+/_=-]{12,}"
-ORDINARY = r"[A-Za-z0-9][A-Za-z0-9+/_=-]{5,}"
+ORDINARY = r"[A-Za-z0-9][A-Za-z0-9+/_=-]*"
 #: Shorter strings need as much evidence in all as one of this length, so more per character.
 LONG = 20
 #: What one pair can say for a random string, so that a few rare pairs don't outweigh a whole word.
@@ -65,6 +65,18 @@ def log_ratios(random: dict[int, int], ordinary: dict[int, int]) -> list[float]:
     return ratios
 
 
+def identifiers(words: Column) -> Column:
+    """For each word, the names that people make of it and the next one, in all usual styles."""
+
+    def names(word: Column, i: Column) -> Column:
+        following = F.coalesce(F.get(words, i + 1), F.lit(""))
+        joined = [F.concat(word, F.lit(sign), following) for sign in "_-/="]
+        camel = F.concat(F.initcap(word), F.initcap(following))
+        return F.array(*joined, F.upper(joined[0]), camel, F.concat(F.lit("__"), word, F.lit("__")))
+
+    return F.transform(words, names)
+
+
 def find_secrets(
     docs: DataFrame,
     *,
@@ -79,11 +91,12 @@ def find_secrets(
     ``base`` holds what the known patterns find.  ``added`` holds other strings of 12 characters
     or more whose log-likelihood ratio is ``least`` or more per character, in kind ``random``;
     those under 20 characters need as high a sum as one of 20.  The values in ``base`` of about
-    ``sample`` documents that have any are the labelled random strings; shorter words,
-    identifiers and numbers outside of them, in about ``sample`` documents, the ordinary ones.  A null text counts as empty; rows with equal ids keep a row each.
+    ``sample`` documents that have any are the labelled random strings.  The ordinary ones are
+    identifiers made of the shorter words and numbers outside of them, in about ``sample`` documents.
+    A null text counts as empty; rows with equal ids keep a row each.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    more = find_spans(whole, "random", 3, STRING, lambda hit: F.lit(True))
+    more = find_spans(whole, "random", 3, STRING, lambda hit: hit.rlike("[A-Za-z0-9]"))
     found = docs.select(F.col(doc_id).alias("doc_id"), base_spans(whole).alias("base"), more.alias("more"))
     found = staged(found).withColumn("more", outside(F.col("more"), F.col("base")))
 
@@ -93,8 +106,8 @@ def find_secrets(
     value = F.regexp_extract("span.hit", "[A-Za-z0-9+/_.=-]+$", 0)
     draw = unsigned_share(F.xxhash64(F.lit(seed), F.col(doc_id), F.length(whole)))
     plain = F.regexp_replace(F.regexp_replace(whole, ASSIGN, " "), f"{ACCESS}|{HEX}|{STRING}", " ")
-    words = docs.where(draw * rows[0] < sample).select(F.explode(F.regexp_extract_all(plain, F.lit(ORDINARY), F.lit(0))).alias("word"))
-    words = words.select(F.explode(F.array("word", F.upper("word"))).alias("word"))  # capitals alone make no secret
+    words = docs.where(draw * rows[0] < sample).select(F.regexp_extract_all(plain, F.lit(ORDINARY), F.lit(0)).alias("words"))
+    words = words.select(F.explode(identifiers(F.col("words"))).alias("names")).select(F.explode("names").alias("word"))
     table = log_ratios(_pairs(secret.select(value.alias("word"))), _pairs(words))
     ratios = F.expr(f"cast(split('{','.join(f'{x:.4f}' for x in table)}', ',') as array<double>)")
 
