@@ -8,6 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string,hit:string,before:string>"
+#: Growing an array copies it, so long ones grow by blocks of this many items.
+BLOCK = 256
+
+
+def blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items, the last one shorter; an empty one gives one block."""
+    cut = lambda whole: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(whole) - 1, F.lit(0)), F.lit(BLOCK)), lambda i: F.slice(whole, i + 1, F.lit(BLOCK))
+    )
+    return F.get(F.transform(F.array(items), cut), F.lit(0))  # this way the items are worked out once
 
 
 def find_spans(
@@ -34,7 +44,7 @@ def find_spans(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")),
     )
-    none = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{SPAN}>)").alias("spans"))
+    none = F.expr(f"cast(array() as array<{SPAN}>)").alias("spans")
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -51,14 +61,28 @@ def find_spans(
         spans = F.when(good, F.array_append(done["spans"], span)).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    return F.aggregate(parts, none, step, lambda done: done["spans"])
+    def walk(done: Column, block: Column) -> Column:
+        grown = lambda now: F.struct(now["at"].alias("at"), F.array_append(done["blocks"], now["spans"]).alias("blocks"))
+        return F.aggregate(block, F.struct(done["at"].alias("at"), none), step, grown)
+
+    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<array<{SPAN}>>)").alias("blocks"))
+    return F.aggregate(blocks(parts), start, walk, lambda done: F.flatten(done["blocks"]))
 
 
 def outside(spans: Column, others: Column) -> Column:
-    """The ``spans`` that overlap none of ``others``."""
-    return F.filter(
-        spans, lambda s: ~F.exists(others, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"]))
-    )
+    """The ``spans`` that overlap none of ``others``; each block of them looks only at those it reaches."""
+
+    def kept(block: Column) -> Column:
+        first, last = F.array_min(block["start"]), F.array_max(block["end"])
+        reach = F.transform(F.array(F.struct(first.alias("start"), last.alias("end"))), lambda r: F.filter(others, lambda o: _overlap(o, r)))
+        free = lambda near: F.filter(block, lambda s: ~F.exists(near, lambda o: _overlap(s, o)))
+        return F.get(F.transform(reach, free), F.lit(0))
+
+    return F.flatten(F.transform(blocks(spans), kept))
+
+
+def _overlap(one: Column, other: Column) -> Column:
+    return (one["start"] < other["end"]) & (other["start"] < one["end"])
 
 
 def listed(spans: Column) -> Column:
