@@ -179,59 +179,31 @@ def service_type_mismatch(plan_benefit: DataFrame, procedure: DataFrame) -> Data
     )
 
 
-def coinsurance_scale(plan_benefit: DataFrame, plan: DataFrame, carrier: DataFrame) -> DataFrame:
+def coinsurance_scale(plan_benefit_sheet: DataFrame) -> DataFrame:
     """How each carrier states coinsurance on its benefit rows: as fractions or as percents.
 
     A value above 1 reads as a percent (``20`` for 20%), one in ``(0, 1]`` as a
-    fraction (``0.2``); zero, negative and null values are counted but read as
-    neither.  ``scale`` is ``percent`` or ``fraction`` when a carrier uses only
-    that form, ``mixed`` when it uses both and ``unknown`` when it uses neither,
-    so carriers that need their values rescaled stand next to those that do not.
-    Rows are counted per plan first (map-side combined), so the plan join sees
-    one record per plan however many benefit rows a plan or carrier holds.
+    fraction (``0.2``); zero and negative values are stated but read as neither,
+    and null and NaN are not stated.  ``scale`` is ``percent`` or ``fraction``
+    when a carrier uses only that form, ``mixed`` when it uses both and
+    ``unknown`` when it uses neither, so carriers that need their values rescaled
+    stand next to those that do not.  Carriers are those that the rows name;
+    rows that name none count under a null name.
     """
-    c = F.col("coinsurance")
-    per_plan = plan_benefit.groupBy("plan_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(c).alias("_stated"),
-        F.count(F.when((c > 0) & (c <= 1), True)).alias("_fraction"),
-        F.count(F.when(c > 1, True)).alias("_percent"),
-        F.count(F.when(c == 0, True)).alias("_zero"),
-        F.count(F.when(c < 0, True)).alias("_negative"),
-        F.max(c).alias("_max"),
-    )
-    per_carrier = (
-        per_plan.join(plan.select("plan_id", "carrier_id"), "plan_id")
-        .groupBy("carrier_id")
-        .agg(
-            F.sum("_rows").cast("long").alias("benefit_rows"),
-            F.sum("_stated").cast("long").alias("stated_rows"),
-            F.sum("_fraction").cast("long").alias("fraction_rows"),
-            F.sum("_percent").cast("long").alias("percent_rows"),
-            F.sum("_zero").cast("long").alias("zero_rows"),
-            F.sum("_negative").cast("long").alias("negative_rows"),
-            F.max("_max").alias("max_coinsurance"),
-        )
+    name = F.nullif(_label("carrier_name"), F.lit(""))
+    c = F.nanvl(q("coinsurance").cast("double"), F.lit(None).cast("double"))
+    counts = plan_benefit_sheet.groupBy(name.alias("carrier_name")).agg(
+        F.count(F.lit(1)).alias("benefit_rows"),
+        F.count(c).alias("stated_rows"),
+        F.count_if((c > 0) & (c <= 1)).alias("fraction_rows"),
+        F.count_if(c > 1).alias("percent_rows"),
+        F.count_if(c == 0).alias("zero_rows"),
+        F.count_if(c < 0).alias("negative_rows"),
+        F.max(c).alias("max_coinsurance"),
     )
     fraction, percent = F.col("fraction_rows") > 0, F.col("percent_rows") > 0
-    scale = (
-        F.when(fraction & percent, F.lit("mixed"))
-        .when(percent, F.lit("percent"))
-        .when(fraction, F.lit("fraction"))
-        .otherwise(F.lit("unknown"))
-    )
-    return per_carrier.join(carrier.select("carrier_id", F.col("name").alias("carrier_name")), "carrier_id").select(
-        "carrier_id",
-        "carrier_name",
-        "benefit_rows",
-        "stated_rows",
-        "fraction_rows",
-        "percent_rows",
-        "zero_rows",
-        "negative_rows",
-        "max_coinsurance",
-        scale.alias("scale"),
-    )
+    scale = F.when(fraction & percent, "mixed").when(percent, "percent").when(fraction, "fraction").otherwise("unknown")
+    return counts.withColumn("scale", scale)
 
 
 def benefit_plan_code_mismatch(plan_benefit_sheet: DataFrame, plan: DataFrame) -> DataFrame:

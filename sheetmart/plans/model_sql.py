@@ -144,26 +144,22 @@ WHERE cdt_code NOT IN (SELECT cdt_code FROM existing)
 # Per carrier: benefit rows and how their coinsurance is stated (a value above 1
 # reads as a percent, one in (0, 1] as a fraction).
 COINSURANCE_SCALE_SQL = f"""
-WITH b AS ({PLAN_BENEFIT_SQL}), p AS ({PLAN_SQL}), c AS ({CARRIER_SQL}),
-per_carrier AS (
-  SELECT p.carrier_id,
-         CAST(count(*) AS BIGINT) AS benefit_rows,
-         CAST(count(b.coinsurance) AS BIGINT) AS stated_rows,
-         CAST(count(*) FILTER (WHERE b.coinsurance > 0 AND b.coinsurance <= 1) AS BIGINT) AS fraction_rows,
-         CAST(count(*) FILTER (WHERE b.coinsurance > 1) AS BIGINT) AS percent_rows,
-         CAST(count(*) FILTER (WHERE b.coinsurance = 0) AS BIGINT) AS zero_rows,
-         CAST(count(*) FILTER (WHERE b.coinsurance < 0) AS BIGINT) AS negative_rows,
-         max(b.coinsurance) AS max_coinsurance
-  FROM b JOIN p ON b.plan_id = p.plan_id
-  GROUP BY p.carrier_id
+WITH rows AS (
+  SELECT nullif({strip_sql('carrier_name')}, '') AS carrier_name,
+         CASE WHEN NOT isnan(coinsurance) THEN coinsurance END AS stated
+  FROM plan_benefit_sheet
 )
-SELECT pc.carrier_id, c.name AS carrier_name, benefit_rows, stated_rows, fraction_rows, percent_rows,
-       zero_rows, negative_rows, max_coinsurance,
+SELECT carrier_name, count(*) AS benefit_rows, count(stated) AS stated_rows,
+       count(*) FILTER (WHERE stated > 0 AND stated <= 1) AS fraction_rows,
+       count(*) FILTER (WHERE stated > 1) AS percent_rows,
+       count(*) FILTER (WHERE stated = 0) AS zero_rows,
+       count(*) FILTER (WHERE stated < 0) AS negative_rows,
+       max(stated) AS max_coinsurance,
        CASE WHEN fraction_rows > 0 AND percent_rows > 0 THEN 'mixed'
             WHEN percent_rows > 0 THEN 'percent'
             WHEN fraction_rows > 0 THEN 'fraction'
             ELSE 'unknown' END AS scale
-FROM per_carrier pc JOIN c ON pc.carrier_id = c.carrier_id
+FROM rows GROUP BY carrier_name
 """
 
 MODEL_SQL = {

@@ -541,14 +541,8 @@ def benefit_plan_code_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benefit_coinsurance_scale(spark: SparkSession, folder: str) -> DataFrame:
-    """Per carrier, whether its benefit rows state coinsurance as fractions or as percents.
-
-    It reads the model as built (typed amounts, resolved carriers), so it fails
-    wherever the model build fails, for example on a procedure with no name.
-    """
-    _, root = workspace(spark, "coinsurance-scale")
-    built = staged_model(spark, _sheets(spark, folder), root)
-    return diag.coinsurance_scale(built["plan_benefit"], built["plan"], built["carrier"])
+    """Per carrier, whether its benefit rows state coinsurance as fractions or as percents."""
+    return diag.coinsurance_scale(_sheets(spark, folder, ["plan_benefit_sheet"])["plan_benefit_sheet"])
 
 
 def refresh_blockers(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,50 +2,41 @@
 
 from __future__ import annotations
 
-import decimal
+import pytest
 
-from sheetmart.plans import benefits as model
 from sheetmart.plans import diagnostics as diag
 from sheetmart.plans.model_sql import COINSURANCE_SCALE_SQL
 from tests.conftest import duck, rows_of
 
-SHEETS = sorted(set(model.SHEETS.values()))
-
 
 def test_coinsurance_scale_on_made_up_rows(spark):
-    d = decimal.Decimal
-    carrier = spark.createDataFrame(
-        [(1, "Fractions"), (2, "Percents"), (3, "Both"), (4, "Neither"), (5, "No benefits")],
-        "carrier_id long, name string",
-    )
-    plan = spark.createDataFrame([(10, 1), (11, 1), (20, 2), (30, 3), (40, 4)], "plan_id long, carrier_id long")
-    benefit = spark.createDataFrame(
-        [
-            (10, d("0.20")), (10, d("1.00")), (11, d("0.50")), (11, None),
-            (20, d("20.00")), (20, d("20.00")), (20, d("0.00")),
-            (30, d("0.80")), (30, d("80.00")),
-            (40, None), (40, d("-0.10")), (40, d("0.00")),
-            (99, d("50.00")),  # a plan id with no plan row: not reported
-        ],
-        "plan_id long, coinsurance decimal(10,2)",
-    )
-    got = {r.carrier_name: r for r in diag.coinsurance_scale(benefit, plan, carrier).collect()}
-    assert set(got) == {"Fractions", "Percents", "Both", "Neither"}
-    assert got["Fractions"].scale == "fraction"
-    assert (got["Fractions"].benefit_rows, got["Fractions"].stated_rows, got["Fractions"].fraction_rows) == (4, 3, 3)
-    assert got["Percents"].scale == "percent"
-    assert (got["Percents"].percent_rows, got["Percents"].zero_rows) == (2, 1)
-    assert got["Percents"].max_coinsurance == d("20.00")
-    assert got["Both"].scale == "mixed"
-    assert got["Neither"].scale == "unknown"
-    assert (got["Neither"].negative_rows, got["Neither"].zero_rows, got["Neither"].stated_rows) == (1, 1, 2)
-
-
-def test_coinsurance_scale_matches_reference_sql(spark, data_dir):
+    stated = {
+        "Fractions": [0.2, 1.0, 0.5, None],
+        "Percents": [20.0, 20.0, 0.0],
+        "Both": [0.8, 80.0],
+        "Neither": [None, -0.1, 0.0, float("nan")],
+        None: [0.3],
+    }
+    rows = [(name, value) for name, values in stated.items() for value in values]
+    rows += [(" Fractions\u00a0", 0.1), ("\t", 0.4)]
+    sheet = spark.createDataFrame(rows, "carrier_name string, coinsurance double")
+    got = {r[0]: tuple(r[1:]) for r in diag.coinsurance_scale(sheet).collect()}
+    # rows, stated, fractions, percents, zeros, negatives, largest, scale
+    assert got == {
+        "Fractions": (5, 4, 4, 0, 0, 0, 1.0, "fraction"),
+        "Percents": (3, 3, 0, 2, 1, 0, 20.0, "percent"),
+        "Both": (2, 2, 1, 1, 0, 0, 80.0, "mixed"),
+        "Neither": (4, 2, 0, 0, 1, 1, 0.0, "unknown"),
+        None: (2, 2, 2, 0, 0, 0, 0.4, "fraction"),
+    }
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_coinsurance_scale_matches_reference_sql(spark, data_dir, tables):
     from sheetmart.plans import runs
 
-    folder = f"{data_dir}/sf0.001"
+    folder = f"{data_dir}/{tables}"
     got = runs.benefit_coinsurance_scale(spark, folder)
-    expected = duck(folder, SHEETS).execute(COINSURANCE_SCALE_SQL).fetchall()
+    expected = duck(folder, ["plan_benefit_sheet"]).execute(COINSURANCE_SCALE_SQL).fetchall()
     assert rows_of(got.collect()) == rows_of(expected)
     assert len(expected) > 0
