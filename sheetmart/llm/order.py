@@ -27,25 +27,27 @@ def with_next(rows: DataFrame, by: str, column: str, name: str, ranges: int = 0)
     # The hash needs the whole column, so it is left out where no value fills several ranges.
     share = unsigned_share(F.xxhash64(F.col(f"`{column}`"))) if split else F.lit(0.0)
 
+    def place(key: pd.Series, share: pd.Series) -> np.ndarray:
+        low, high = (np.searchsorted(cuts, key.to_numpy(np.int64), side) for side in ("left", "right"))
+        return np.where(high > low, low + 1 + (share.to_numpy() * (high - low)).astype(np.int64), low)
+
     @F.pandas_udf("long")
     def range_of(key: pd.Series, share: pd.Series) -> pd.Series:
-        low, high = (np.searchsorted(cuts, key.to_numpy(np.int64), side) for side in ("left", "right"))
-        return pd.Series(np.where(high > low, low + 1 + (share.to_numpy() * (high - low)).astype(np.int64), low))
+        return pd.Series(place(key, share))
 
     packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), order.alias("key"), share.alias("share"))
-    place = F.struct("key", "share")
-    found = packed.select("key", "share", range_of("key", "share").alias("range")).groupBy("range").agg(F.min(place).alias("least"))
+    found = packed.select(F.struct("key", "share").alias("at"), range_of("key", "share").alias("range"))
+    found = found.groupBy("range").agg(F.min("at").alias("least"))
     firsts = sorted((r["range"], *r["least"]) for r in found.collect())
     numbers, keys, parts = (np.array(c) for c in zip(*firsts, strict=True)) if firsts else [np.zeros(0)] * 3
 
     @F.pandas_udf("array<long>")
-    def ranges_of(key: pd.Series, share: pd.Series, own: pd.Series) -> pd.Series:
-        at = np.searchsorted(numbers, own.to_numpy())
+    def ranges_of(key: pd.Series, share: pd.Series) -> pd.Series:
+        at = np.searchsorted(numbers, place(key, share))
         first = (keys[at] == key.to_numpy()) & (parts[at] == share.to_numpy())
         return pd.Series([[i, (i - 1) % len(numbers)] if f else [i] for i, f in zip(at.tolist(), first.tolist(), strict=True)])
 
-    to = ranges_of("key", "share", range_of("key", "share"))
-    dealt = packed.withColumn("ranges", to).select("row", "key", F.posexplode("ranges").alias("guest", "range"))
+    dealt = packed.withColumn("ranges", ranges_of("key", "share")).select("row", "key", F.posexplode("ranges").alias("guest", "range"))
     value = F.col(f"row.`{column}`")
     window = Window.partitionBy("range").orderBy("guest", "key", unsigned_share(F.xxhash64(value)), F.xxhash64(value))
     following = dealt.withColumn("next", F.lead(F.struct(value.alias("value"))).over(window))
