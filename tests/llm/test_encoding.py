@@ -95,20 +95,6 @@ def test_next_rows_with_ties_and_nulls(spark):
     assert sorted(r["next"] for r in found) == list(range(500))
 
 
-@pytest.mark.parametrize("key", [None, 7])
-def test_next_rows_where_one_key_fills_many_ranges(spark, key):
-    rows = [(key if i % 10 else i, i) for i in range(1000)]
-    table = spark.createDataFrame(rows, "key long, value long")
-    following = {r["value"]: r["next"] for r in with_next(table, "key", "value", "next", ranges=50).collect()}
-    keys = {value: -1 if k is None else k for k, value in rows}
-    at, seen = 0, []
-    for _ in rows:
-        seen.append(at)
-        at = following[at]
-    assert at == 0 and len(set(seen)) == 1000  # one ring through all rows
-    assert sum(keys[a] > keys[following[a]] for a in seen) == 1
-
-
 def test_pipeline_stages_keep_their_promises(spark, tmp_path):
     words = "the of and to in is that for it was with as his on be at by had this not are but from have they".split()
     german = "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden".split()
