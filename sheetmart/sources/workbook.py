@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sheetmart.operators.clean import q
-from sheetmart.sources.tables import drop_schema_tables, drop_table, ensure_namespace, quote, write_load_marker
+from sheetmart.sources.tables import drop_schema_tables, drop_table, ensure_namespace, new_run_folder, quote, write_load_marker
 from sheetmart.sources import xlsx
 from sheetmart.sources.xlsx import CELL_DDL, decode_batches
 
@@ -62,6 +62,9 @@ SKIPPED_SHEETS = ("Yes No",)
 
 CELL_KEY = ["workbook_id", "sheet_index", "row_index", "column_index"]
 
+# What values are read from; paths and formulas aren't carried through the shuffles.
+CELL_COLUMNS = [*CELL_KEY, "uses_1904_dates", "sheet_name", "cell_kind", "cell_text", "number_format"]
+
 
 # --------------------------------------------------------------------------- scan
 
@@ -81,10 +84,10 @@ def decode_files(files: DataFrame) -> DataFrame:
     """Stored cells of the ``.xlsx`` files in a ``binaryFile`` frame (``path``, ``content``), one task per batch of files."""
     # Ship the decoder to Python workers by value, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(xlsx)
-    cells = files.select("path", "content").mapInArrow(decode_batches, CELL_DDL)
+    # The id is found once for a file, as its cells are many.
     stem = F.regexp_extract("path", r"([^/]+)\.xlsx$", 1)
     wid = F.when(stem.rlike(r"^[0-9]{1,18}$"), stem.cast("long")).otherwise(F.xxhash64("path"))
-    return cells.withColumn("workbook_id", wid)
+    return files.select("path", wid.alias("workbook_id"), "content").mapInArrow(decode_batches, CELL_DDL)
 
 
 def cells_from_tables(cells: DataFrame, files: DataFrame) -> DataFrame:
@@ -202,16 +205,16 @@ def name_headers(headers: DataFrame, widths: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.col("width"))).alias("column_index"),
     )
     named = slots.join(
-        headers.select("workbook_id", "sheet_index", "column_index", "header"),
-        ["workbook_id", "sheet_index", "column_index"],
+        headers.select("workbook_id", "sheet_name", "sheet_index", "column_index", "header"),
+        ["workbook_id", "sheet_name", "sheet_index", "column_index"],
         "left",
     )
     base = F.coalesce(F.col("header"), F.concat(F.lit("Unnamed: "), (F.col("column_index") - 1).cast("string")))
     named = named.withColumn("_base", base)
-    rank = F.row_number().over(
-        Window.partitionBy("workbook_id", "sheet_index", "_base").orderBy("column_index")
-    ) - 1
-    taken = F.collect_set("_base").over(Window.partitionBy("workbook_id", "sheet_index"))
+    # The sheet's name is among the keys so that names of one sheet are found without reading the others.
+    sheet = ["workbook_id", "sheet_name", "sheet_index"]
+    rank = F.row_number().over(Window.partitionBy(*sheet, "_base").orderBy("column_index")) - 1
+    taken = F.collect_set("_base").over(Window.partitionBy(*sheet))
     named = named.withColumn("_rank", rank).withColumn("_taken", taken)
     suffixed = F.transform(F.sequence(F.lit(1), F.size("_taken") + F.col("_rank")), lambda k: F.concat("_base", F.lit("."), k.cast("string")))
     free = F.filter(suffixed, lambda n: ~F.array_contains("_taken", n))
@@ -228,13 +231,24 @@ def sheet_shapes(valued: DataFrame) -> DataFrame:
     )
 
 
-def decode_values(cells: DataFrame) -> DataFrame:
+def decode_values(valued: DataFrame) -> DataFrame:
     """Header-named data values: ``workbook_id, sheet_name, sheet_index, row_number,
-    column_index, column_name, value, value_kind``, one row per non-null value."""
-    valued = cell_values(cells)
+    column_index, column_name, value, value_kind``, one row per non-null value.
+
+    ``valued`` comes from :func:`cell_values` or :func:`stored_values`; it is read three times.
+    """
     return _named_values(valued, name_headers(_header_text(valued), sheet_shapes(valued)))
 
 
+def stored_values(cells: DataFrame) -> DataFrame:
+    """:func:`cell_values`, written once, so that workbooks aren't decoded again for headers, widths and values."""
+    spark = cells.sparkSession
+    valued = cell_values(cells.select(*CELL_COLUMNS))
+    path = new_run_folder(spark, "cell-values")
+    valued.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(valued.schema).parquet(path)
+
+
 def _named_values(valued: DataFrame, names: DataFrame) -> DataFrame:
     data = valued.where((F.col("row_index") >= 2) & F.col("value").isNotNull())
     return data.join(names, ["workbook_id", "sheet_name", "sheet_index", "column_index"]).select(
@@ -249,9 +263,13 @@ def _named_values(valued: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def read_sheet(cells: DataFrame) -> DataFrame:
-    """``workbook_id, sheet_name, row_number, column_name, value`` for every non-null value."""
-    return decode_values(cells).select("workbook_id", "sheet_name", "row_number", "column_name", "value")
+def read_sheet(cells: DataFrame, stored: bool = False) -> DataFrame:
+    """``workbook_id, sheet_name, row_number, column_name, value`` for every non-null value.
+
+    With ``stored``, ``cells`` are read from storage and can be read again; otherwise they are decoded and written first.
+    """
+    valued = cell_values(cells.select(*CELL_COLUMNS)) if stored else stored_values(cells)
+    return decode_values(valued).select("workbook_id", "sheet_name", "row_number", "column_name", "value")
 
 
 # --------------------------------------------------------------------------- types
@@ -264,7 +282,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
     boolean if every value is a boolean cell, timestamp_ntz if every value is a
     date, otherwise (text, mixes, or no value at all) string.
     """
-    valued = cell_values(cells)
+    valued = stored_values(cells)
     names = name_headers(_header_text(valued), sheet_shapes(valued))
     return _column_types(names, _named_values(valued, names))
 
@@ -379,7 +397,7 @@ def sheet_tables(
     names, headers and types reach the driver.  Raises :class:`LandingError` when
     two sheets map to the same table name.
     """
-    decoded = cell_values(cells)
+    decoded = cell_values(cells.select(*CELL_COLUMNS))
     decoded.write.partitionBy("sheet_name").mode("errorifexists").parquet(scratch)
     valued = spark.read.schema(decoded.schema).parquet(scratch)
     shapes = sheet_shapes(valued)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmart.plans import traces
-from sheetmart.sources import tables, uploads, workbook
+from sheetmart.sources import tables, uploads, workbook, xlsx_writer
 
 LOAD_TIME = dt.datetime(2026, 1, 1)
 CELLS = "workbook_id long, uses_1904_dates boolean, sheet_name string, sheet_index int, row_index int, column_index int, cell_kind string, cell_text string, number_format string"
@@ -112,3 +112,18 @@ def test_rejects_are_found_at_their_place(spark):
         (2, "/two", "Procedure", 2, "conflicting_code"),
         (2, "/two", "Procedure", 3, "unknown_service_type"),
     ]
+
+
+@pytest.fixture
+def books(spark, space):
+    """A folder with three workbooks, each with one plan."""
+    folder = f"{space[1]}/books"
+    rows = spark.createDataFrame([(f"{i}.xlsx", 0, 2, [f"P{i}"]) for i in (7, 8, 9)], "file_name string, sheet int, row int, values array<string>")
+    xlsx_writer.write_workbooks(rows, [("Plan", ["code"], [False])], folder)
+    return folder
+
+
+def test_workbooks_are_decoded_once_and_keep_their_ids(spark, books):
+    found = workbook.read_sheet(workbook.scan_workbooks(spark, books))
+    assert not [f for f in found.inputFiles() if f.endswith(".xlsx")]
+    assert sorted(map(tuple, found.collect())) == [(i, "Plan", 1, "code", f"P{i}") for i in (7, 8, 9)]
