@@ -4,12 +4,13 @@ A value's column name depends on its sheet's whole header row (blank headers
 become ``Unnamed: n``, repeats ``X.1``), and cells of one sheet may arrive in
 different micro-batches, headers after data.  So each micro-batch
 
-1. appends its cells to a cell store, partitioned by workbook and batch id and
-   written with dynamic partition overwrite, so a replayed batch rewrites
-   exactly its own files;
+1. adds its cells to a cell store, in a folder of its own and there in at most
+   ``BUCKETS`` parts by workbook, so the number of files doesn't follow the
+   number of workbooks, and a replayed batch rewrites exactly its own files;
 2. re-decodes only the workbooks the batch touched, from all their stored cells
-   (the semi-join on the partition column prunes the store to those workbooks);
-3. overwrites those workbooks' partitions of the output, again dynamically.
+   (only the parts that can hold them are read);
+3. writes their values to the batch's own folder of the output, and then the list
+   of these workbooks.  Of each workbook, the latest batch's values count.
 
 After any batch the output equals the batch decoding of all cells seen so far,
 and after the last one it equals the decoding of the whole stream.  Work per
@@ -24,17 +25,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetmart.sources.workbook import cells_from_tables, read_sheet
 
+BUCKETS = 64
+
 
 def decode_touched(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, out: str) -> None:
     """One micro-batch: store its cells, then re-decode the workbooks it touched."""
-    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("workbook_id", "batch_id").parquet(store)
-    touched = batch.select("workbook_id").distinct()
-    stored = spark.read.parquet(store).join(touched, "workbook_id", "left_semi").drop("batch_id")
-    read_sheet(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "workbook_id"
-    ).parquet(out)
+    placed = batch.withColumn("bucket", F.pmod(F.xxhash64("workbook_id"), F.lit(BUCKETS)).cast("int"))
+    placed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch={batch_id}")
+    every = spark.read.schema(placed.withColumn("batch", F.lit(0)).schema).parquet(store)
+    touched = every.where(F.col("batch") == batch_id).select("workbook_id", "bucket").distinct()
+    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    cells = every.where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id)).join(touched.select("workbook_id"), "workbook_id", "left_semi")
+    read_sheet(cells, stored=True).write.mode("overwrite").parquet(f"{out}/values/batch={batch_id}")
+    touched.select("workbook_id").write.mode("overwrite").parquet(f"{out}/workbooks/batch={batch_id}")
 
 
 def start_cell_decoding(
@@ -46,7 +49,7 @@ def start_cell_decoding(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Decode a streaming frame of workbook cells into ``out`` (a Parquet folder).
+    """Decode a streaming frame of workbook cells into the folder ``out``.
 
     ``files`` is the static workbook file table (for each workbook's date system).
     Read the result with :func:`read_decoded`.
@@ -62,7 +65,6 @@ def start_cell_decoding(
 
 def read_decoded(spark: SparkSession, out: str) -> DataFrame:
     """The decoded values: ``workbook_id, sheet_name, row_number, column_name, value``."""
-    df = spark.read.parquet(out)
-    return df.select(
-        F.col("workbook_id").cast("long").alias("workbook_id"), "sheet_name", "row_number", "column_name", "value"
-    )
+    latest = spark.read.parquet(f"{out}/workbooks").groupBy("workbook_id").agg(F.max("batch").alias("batch"))
+    values = spark.read.parquet(f"{out}/values").join(latest, ["workbook_id", "batch"], "left_semi")
+    return values.select("workbook_id", "sheet_name", "row_number", "column_name", "value")

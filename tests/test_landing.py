@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.plans import traces
 from sheetmart.sources import tables, uploads, workbook, xlsx_writer
+from sheetmart.streaming.cells import BUCKETS, decode_touched, read_decoded
 
 LOAD_TIME = dt.datetime(2026, 1, 1)
 CELLS = "workbook_id long, uses_1904_dates boolean, sheet_name string, sheet_index int, row_index int, column_index int, cell_kind string, cell_text string, number_format string"
@@ -127,3 +128,14 @@ def test_workbooks_are_decoded_once_and_keep_their_ids(spark, books):
     found = workbook.read_sheet(workbook.scan_workbooks(spark, books))
     assert not [f for f in found.inputFiles() if f.endswith(".xlsx")]
     assert sorted(map(tuple, found.collect())) == [(i, "Plan", 1, "code", f"P{i}") for i in (7, 8, 9)]
+
+
+
+def test_files_of_streamed_cells_do_not_follow_the_number_of_workbooks(spark, space):
+    store, out = f"{space[1]}/store", f"{space[1]}/out"
+    late = {i: {"S": [["h"]]} for i in range(3 * BUCKETS)}
+    decode_touched(spark, cells_of(spark, {i: {"S": [[None], [i]]} for i in late}).where("row_index = 2"), 0, store, out)
+    decode_touched(spark, cells_of(spark, {5: late[5]}), 1, store, out)
+    assert len(spark.read.parquet(store).where("batch = 0").inputFiles()) <= BUCKETS + 1
+    named = {5: "h"}
+    assert sorted(map(tuple, read_decoded(spark, out).collect())) == [(i, "S", 1, named.get(i, "Unnamed: 0"), str(i)) for i in late]
