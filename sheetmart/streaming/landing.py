@@ -65,11 +65,15 @@ def start_workbook_landing(
     watch: str,
     root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     skip: Sequence[str] = SKIPPED_SHEETS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Watch ``watch`` for ``.xlsx`` files and land each one once under ``root``."""
+    """Watch ``watch`` for ``.xlsx`` files and land each one once under ``root``.
+
+    Every batch writes all its sheets' tables, which costs about the same for one file as for
+    hundreds, so a batch takes up to ``files_per_batch`` of the files that wait.
+    """
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sheetmart.plans import traces
 from sheetmart.sources import tables, uploads, workbook, xlsx_writer
 from sheetmart.streaming.cells import BUCKETS, decode_touched, read_decoded
+from sheetmart.streaming.landing import landed_report, start_workbook_landing
 
 LOAD_TIME = dt.datetime(2026, 1, 1)
 CELLS = "workbook_id long, uses_1904_dates boolean, sheet_name string, sheet_index int, row_index int, column_index int, cell_kind string, cell_text string, number_format string"
@@ -130,6 +131,12 @@ def test_workbooks_are_decoded_once_and_keep_their_ids(spark, books):
     assert sorted(map(tuple, found.collect())) == [(i, "Plan", 1, "code", f"P{i}") for i in (7, 8, 9)]
 
 
+def test_waiting_workbooks_land_together(spark, space, books):
+    landing = start_workbook_landing(spark, books, f"{space[1]}/landed", f"{space[1]}/checkpoint")
+    landing.awaitTermination()
+    assert [p.batchId for p in landing.recentProgress if p.numInputRows] == [0]
+    assert sorted(map(tuple, landed_report(spark, f"{space[1]}/landed").collect())) == [("load_timestamp", 1), ("plan", 3)]
+
 
 def test_files_of_streamed_cells_do_not_follow_the_number_of_workbooks(spark, space):
     store, out = f"{space[1]}/store", f"{space[1]}/out"
