@@ -13,8 +13,8 @@ different micro-batches, headers after data.  So each micro-batch
    of these workbooks.  Of each workbook, the latest batch's values count.
 
 After any batch the output equals the batch decoding of all cells seen so far,
-and after the last one it equals the decoding of the whole stream.  Work per
-batch grows with the workbooks it touches, not with the whole store.
+and after the last one it equals the decoding of the whole stream.  A batch
+reads the parts of the store that can hold its workbooks and decodes only these.
 """
 
 from __future__ import annotations
