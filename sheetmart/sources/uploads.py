@@ -1,7 +1,7 @@
 """Workbooks that are uploaded again: each upload's rows replace those of the earlier one.
 
-Decoded cells of all uploads are kept by landing run, next to a list of the
-uploads.  A landing adds its own and then rebuilds only the raw tables whose
+The values of all uploads are kept by landing run and sheet, next to a list of the
+uploads, so each upload is decoded once.  A landing adds its own and then rebuilds only the raw tables whose
 sheets the new workbooks have or their earlier uploads had, from the latest upload
 of every path.  The tables so depend on which uploads have been landed, not on how
 they were split into runs.
@@ -21,9 +21,16 @@ from sheetmart.sources.workbook import (
     catalog_name,
     put_raw_table,
     sheet_shapes,
-    sheet_tables,
     table_name_of,
+    value_tables,
     write_raw_tables,
+    write_values,
+)
+
+#: Stored values; the names of sheets and runs are those of folders, and text even if they look like numbers.
+STORED_DDL = (
+    "workbook_id long, sheet_index int, row_index int, column_index int, uses_1904_dates boolean, cell_kind string, "
+    "cell_text string, number_format string, value string, value_kind string, run string, sheet_name string"
 )
 
 
@@ -35,7 +42,11 @@ def latest_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_cells(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/cells").join(latest_uploads(spark, root), ["workbook_id", "run"]).drop("run")
+    return _stored_values(spark, root).join(latest_uploads(spark, root), ["workbook_id", "run"]).drop("run")
+
+
+def _stored_values(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(STORED_DDL).parquet(f"{root}/cells")
 
 
 def land_uploads(spark: SparkSession, cells: DataFrame, uploads: DataFrame, namespace: str, root: str, load_time: _dt.datetime) -> list[str]:
@@ -49,16 +60,16 @@ def land_uploads(spark: SparkSession, cells: DataFrame, uploads: DataFrame, name
     run = f"r{uuid.uuid4().hex[:12]}"
     own = uploads.select("workbook_id", "path", "modified_at")
     kept = cells.where(~F.col("sheet_name").isin(*SKIPPED_SHEETS)).join(own.select("workbook_id"), "workbook_id", "left_semi")
-    kept.drop("path").write.mode("errorifexists").parquet(f"{root}/cells/run={run}")
+    write_values(kept, f"{root}/cells/run={run}")
     # The list comes last: cells that it doesn't name belong to a landing that was stopped.
     own.write.mode("errorifexists").parquet(f"{root}/uploads/run={run}")
 
     same_path = spark.read.parquet(f"{root}/uploads").join(own.select("path").distinct(), "path", "left_semi")
-    stored = spark.read.parquet(f"{root}/cells")
+    stored = _stored_values(spark, root)
     touched = stored.join(same_path.select("workbook_id", "run"), ["workbook_id", "run"], "left_semi").select("sheet_name").distinct()
     sheets = sorted(r["sheet_name"] for r in touched.collect())
     current = _latest_cells(spark, root).where(F.col("sheet_name").isin(sheets))
-    tables = sheet_tables(spark, current.drop("path"), f"{root}/values/{run}")
+    tables = value_tables(spark, current.drop("path"), f"{root}/columns/{run}")
     written = write_raw_tables(tables, f"{root}/tables")
     ensure_namespace(spark, namespace)
     for table, sheet, frame, path, _ in written:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sheetmart.operators.clean import q
-from sheetmart.sources.tables import drop_schema_tables, drop_table, ensure_namespace, new_run_folder, quote, write_load_marker
+from sheetmart.sources.tables import drop_schema_tables, drop_table, ensure_namespace, new_run_folder, quote, stage, write_load_marker
 from sheetmart.sources import xlsx
 from sheetmart.sources.xlsx import CELL_DDL, decode_batches
 
@@ -62,6 +62,8 @@ SKIPPED_SHEETS = ("Yes No",)
 
 CELL_KEY = ["workbook_id", "sheet_index", "row_index", "column_index"]
 
+COLUMN_KEY = ["workbook_id", "sheet_name", "sheet_index", "column_index"]
+
 # What values are read from; paths and formulas aren't carried through the shuffles.
 CELL_COLUMNS = [*CELL_KEY, "uses_1904_dates", "sheet_name", "cell_kind", "cell_text", "number_format"]
 
@@ -122,8 +124,10 @@ def list_sheets(cells: DataFrame, skip: Sequence[str] = SKIPPED_SHEETS) -> DataF
 
 def _is_date_format(fmt: Column) -> Column:
     """True for number formats that show a date or time."""
+    letters = "[yYdDhHsSmM]"
     bare = F.regexp_replace(fmt, r'"[^"]*"|\[[^\]]*\]|\\.', "")
-    return fmt.isNotNull() & F.lower(bare).rlike("[ydhs]|m")
+    # Most formats have none of the letters, also before quoted text is taken out.
+    return fmt.isNotNull() & fmt.rlike(letters) & bare.rlike(letters)
 
 
 def _serial_to_timestamp(serial: Column, uses_1904: Column) -> Column:
@@ -144,9 +148,14 @@ def number_text(x: Column) -> Column:
 
     Numbers from 1e38 up, and digits past the 37th decimal place, are beyond that form.
     """
-    whole = x.try_cast("decimal(38,0)").cast("string")
-    parts = F.when(F.abs(x) < 10, x.try_cast("decimal(38,37)").cast("string")).otherwise(x.try_cast("decimal(38,18)").cast("string"))
-    plain = F.when(x == F.rint(x), whole).otherwise(F.regexp_replace(parts, r"\.?0+$", ""))
+    size = F.abs(x)
+    whole = F.when(size < 1e15, x.cast("long").cast("string")).otherwise(x.try_cast("decimal(38,0)").cast("string"))
+    parts = (
+        F.when((size >= 1e-3) & (size < 1e7), x.cast("string"))  # has no exponent there
+        .when(size < 10, x.try_cast("decimal(38,37)").cast("string"))
+        .otherwise(x.try_cast("decimal(38,18)").cast("string"))
+    )
+    plain = F.when(x == F.rint(x), whole).otherwise(F.rtrim(F.rtrim(parts, F.lit("0")), F.lit(".")))
     return F.coalesce(plain, x.cast("string"))
 
 
@@ -180,7 +189,9 @@ def cell_values(cells: DataFrame) -> DataFrame:
         .when(is_num & num.isNotNull(), F.lit("float"))
         .otherwise(F.lit("text"))
     )
-    return cells.dropDuplicates(CELL_KEY).withColumn("value", value).withColumn("value_kind", value_kind)
+    # With a workbook's cells together first, they are sorted once to find copies and not on both sides of a shuffle.
+    single = cells.repartition("workbook_id").dropDuplicates(CELL_KEY)
+    return single.withColumn("value", value).withColumn("value_kind", value_kind)
 
 
 def _header_text(valued: DataFrame) -> DataFrame:
@@ -249,9 +260,13 @@ def stored_values(cells: DataFrame) -> DataFrame:
     return spark.read.schema(valued.schema).parquet(path)
 
 
+def _data_values(valued: DataFrame) -> DataFrame:
+    return valued.where((F.col("row_index") >= 2) & F.col("value").isNotNull())
+
+
 def _named_values(valued: DataFrame, names: DataFrame) -> DataFrame:
-    data = valued.where((F.col("row_index") >= 2) & F.col("value").isNotNull())
-    return data.join(names, ["workbook_id", "sheet_name", "sheet_index", "column_index"]).select(
+    # Cells compress so well that the size of their files would make Spark broadcast millions of them, or of names.
+    return _data_values(valued).join(names.hint("shuffle_hash"), COLUMN_KEY).select(
         "workbook_id",
         "sheet_name",
         "sheet_index",
@@ -284,18 +299,20 @@ def infer_types(cells: DataFrame) -> DataFrame:
     """
     valued = stored_values(cells)
     names = name_headers(_header_text(valued), sheet_shapes(valued))
-    return _column_types(names, _named_values(valued, names))
+    return _column_types(names, valued)
 
 
-def _column_types(names: DataFrame, values: DataFrame) -> DataFrame:
-    columns = names.select("sheet_name", "column_name").distinct()
-    kinds = values.groupBy("sheet_name", "column_name").agg(
+def _column_types(names: DataFrame, valued: DataFrame) -> DataFrame:
+    """Types by column name; each column of a workbook is summed up before it gets its name."""
+    each = _data_values(valued).groupBy(*COLUMN_KEY).agg(
         F.bool_and(F.col("value_kind") == "int").alias("_int"),
         F.bool_and(F.col("value_kind").isin("int", "float")).alias("_num"),
         F.bool_and(F.col("value_kind") == "bool").alias("_bool"),
         F.bool_and(F.col("value_kind") == "date").alias("_date"),
     )
-    typed = columns.join(kinds, ["sheet_name", "column_name"], "left")
+    flags = ("_int", "_num", "_bool", "_date")
+    named = names.join(each.hint("shuffle_hash"), COLUMN_KEY, "left")
+    typed = named.groupBy("sheet_name", "column_name").agg(*[F.bool_and(f).alias(f) for f in flags])
     data_type = (
         F.when(F.col("_int"), F.lit("bigint"))
         .when(F.col("_num"), F.lit("double"))
@@ -397,13 +414,22 @@ def sheet_tables(
     names, headers and types reach the driver.  Raises :class:`LandingError` when
     two sheets map to the same table name.
     """
-    decoded = cell_values(cells.select(*CELL_COLUMNS))
-    decoded.write.partitionBy("sheet_name").mode("errorifexists").parquet(scratch)
-    valued = spark.read.schema(decoded.schema).parquet(scratch)
-    shapes = sheet_shapes(valued)
-    names = name_headers(_header_text(valued), shapes)
+    return value_tables(spark, write_values(cells, f"{scratch}/values"), scratch, as_text)
+
+
+def write_values(cells: DataFrame, path: str) -> DataFrame:
+    """:func:`cell_values`, written once, in a folder for each sheet name."""
+    valued = cell_values(cells.select(*CELL_COLUMNS))
+    valued.write.partitionBy("sheet_name").mode("errorifexists").parquet(path)
+    return cells.sparkSession.read.schema(valued.schema).parquet(path)
+
+
+def value_tables(spark: SparkSession, valued: DataFrame, scratch: str, as_text: bool = False) -> list[tuple[str, str, DataFrame, list[str]]]:
+    """:func:`sheet_tables` from values that are stored already; ``scratch`` gets the sheets' sizes and column names."""
+    shapes = stage(sheet_shapes(valued), scratch, "shapes")
+    names = stage(name_headers(_header_text(valued), shapes), scratch, "names")
     values = _named_values(valued, names)
-    types = {} if as_text else {(r.sheet_name, r.column_name): r.data_type for r in _column_types(names, values).collect()}
+    types = {} if as_text else {(r.sheet_name, r.column_name): r.data_type for r in _column_types(names, valued).collect()}
     order = (
         names.groupBy("sheet_name", "column_name").agg(F.min("column_index").alias("_pos"))
         .orderBy("sheet_name", "_pos", "column_name").collect()

@@ -54,6 +54,13 @@ def test_headers_sheets_and_names_of_real_workbooks(spark, space):
         workbook.read_landed_sheet(spark, space[0], "Société", {"COpay": "c"})
 
 
+def test_column_names_are_found_once_for_all_tables(spark, space):
+    cells = cells_of(spark, {1: {"A": [["h", "h"], [1, "x"]], "B": [["h"], [3]]}})
+    found = workbook.sheet_tables(spark, cells, f"{space[1]}/scratch")
+    assert [(table, headers, [tuple(r) for r in frame.collect()]) for table, _, frame, headers in found] == [("a", ["h", "h.1"], [(1, "x")]), ("b", ["h"], [(3,)])]
+    assert all(any("/scratch/names/" in f for f in frame.inputFiles()) for _, _, frame, _ in found)
+
+
 def test_a_failed_landing_keeps_the_earlier_tables(spark, space):
     workbook.land_workbooks(spark, cells_of(spark, {1: {"Plan": [["a"], [1]]}}), *space, LOAD_TIME)
     with pytest.raises(workbook.LandingError, match="same table name"):
@@ -79,6 +86,8 @@ def test_uploads_replace_earlier_ones_however_they_are_split(spark, space, runs)
         uploads.land_uploads(spark, part, files.where(F.col("workbook_id").isin(run)), *space, LOAD_TIME)
     assert sorted(map(tuple, uploads.uploaded_rows(spark, space[1]).collect())) == [("/A", "plan", 4, 0), ("/a", "both", 3, 1), ("/a", "plan", 3, 1), ("/b", "both", 2, 1), ("/b", "plan", 2, 1)]
     assert sorted(t.name for t in spark.catalog.listTables(space[0])) == ["both", "load_timestamp", "plan"]
+    # Values are stored with the upload, so that later landings don't work them out again.
+    assert "value_kind" in spark.read.parquet(f"{space[1]}/cells").columns
     plans = workbook.read_landed_sheet(spark, space[0], "Plan", {"code": "code", "name": "name"})
     assert sorted(map(tuple, plans.collect()), key=repr) == [("new", "N"), ("other", None)]
     assert sorted(r[0] for r in spark.table(f"{space[0]}.both").collect()) == ["1", "text"]
