@@ -123,3 +123,12 @@ def test_approximate_profile_counts_nan_once_and_stays_close(spark, data_dir):
     exact = {r.column_name: r.distinct_count for r in diag.profile_columns(sheet, "b").collect()}
     for r in diag.profile_columns(sheet, "b", approx=True).collect():
         assert abs(r.approx_distinct - exact[r.column_name]) <= 0.05 * exact[r.column_name]
+
+
+def test_same_rows_counts_copies_and_takes_nulls_as_equal(spark):
+    frame = lambda *rows: spark.createDataFrame(rows, "`a.b` int, c string")
+    left = frame((1, None), (1, None), (2, "x"))
+    assert integrity.same_rows(left, frame((2, "x"), (1, None), (1, None)))
+    assert not integrity.same_rows(left, frame((2, "x"), (2, "x"), (1, None)))
+    assert not integrity.same_rows(left, frame((1, None), (2, "x")))
+    assert integrity.same_rows(left.limit(0), frame())
