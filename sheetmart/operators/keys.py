@@ -21,6 +21,9 @@ from sheetmart.operators.clean import q
 # spread over tasks before being expanded.
 _CHUNK = 100_000
 
+# Copies of a row within 2 ** 12 rows of one task stay together when rows are numbered.
+_BLOCK_BITS = 12
+
 
 def resolve_key(df: DataFrame, dim: DataFrame, on: str, dim_label: str, id_col: str, keep_label: bool = False) -> DataFrame:
     """Swap label column ``on`` for the dimension id; null and unknown labels drop the row."""
@@ -97,16 +100,16 @@ def assign_ids(
     Remaining columns break ties, so distinct rows always get the same ids; the
     copies of a repeated row take consecutive ids.  Steps:
 
-    1. equal rows are counted together (map-side combined), so a row repeated a
-       billion times is one record from here on;
-    2. the distinct rows are range-partitioned on the order and written once to
-       ``scratch``, which fixes the sampled range bounds;
-    3. each range's total count gives its id offset (one small row per range
-       reaches the driver, so the offsets are bounded by ``ranges``);
-    4. a window inside each range gives every distinct row its first id, and
-       copies are expanded afterwards.
+    1. the rows are written once below ``scratch``, each with the block of rows
+       that it was written in;
+    2. they are range-partitioned on the order and then the block, so that the
+       copies of a very frequent row are spread over several ranges, sorted, and
+       written again with their place in the range;
+    3. each range's size gives its id offset (one small row per range reaches the
+       driver, so the offsets are bounded by ``ranges``).
 
-    No step holds all rows, or all copies of a hot row, in one task.
+    The rows are shuffled once, and no step holds all rows, or all copies of a hot
+    row, in one task.
     """
     spark = df.sparkSession
     n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -115,31 +118,22 @@ def assign_ids(
     order_cols = list(order_by or cols)
     order_cols += [c for c in cols if c not in order_cols]
     order = [q(c).asc_nulls_last() for c in order_cols]
-    counted = df.groupBy(*keep).agg(F.count(F.lit(1)).alias("_count"))
-    ranged = counted.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    ranged.write.mode("overwrite").parquet(scratch)
-    fixed = spark.read.schema(ranged.schema).parquet(scratch)
-    # One small row per range: its size and its largest count.  At most ``n`` rows
-    # reach the driver, whatever the data size.
-    stats = fixed.groupBy("_range").agg(F.sum("_count").alias("_size"), F.max("_count").alias("_top")).collect()
-    sizes = {r["_range"]: r["_size"] for r in stats}
+    # The upper bits are the task's number, the lower ones count its rows.
+    place = F.monotonically_increasing_id()
+    blocks = df.select(*keep, F.shiftright(place, _BLOCK_BITS).alias("_block"))
+    blocks.write.mode("overwrite").parquet(f"{scratch}/rows")
+    stored = spark.read.schema(blocks.schema).parquet(f"{scratch}/rows")
+    ranged = stored.repartitionByRange(n, *order, q("_block")).sortWithinPartitions(*order).select(*keep, place.alias("_place"))
+    ranged.write.mode("overwrite").parquet(f"{scratch}/ranges")
+    fixed = spark.read.schema(ranged.schema).parquet(f"{scratch}/ranges")
+    in_range = F.shiftright("_place", 33).cast("int")
+    sizes = {r["_range"]: r["count"] for r in fixed.groupBy(in_range.alias("_range")).count().collect()}
     offsets, total = [], 0
     for i in range(max(sizes, default=-1) + 1):
         offsets.append(total)
         total += sizes.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1) if offsets else F.lit(0)
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    started = fixed.select(
-        *keep,
-        (offset + F.coalesce(F.sum("_count").over(within), F.lit(0))).alias("_start"),
-        F.col("_count"),
-    )
-    hot = any(r["_top"] > _CHUNK for r in stats)
-    if hot:
-        rows = expand_counts(started, "_count", copy_col="_copy")
-    else:
-        rows = started.select(*keep, "_start", F.explode(F.sequence(F.lit(1), F.col("_count").cast("int"))).alias("_copy"))
-    return rows.select((F.col("_start") + F.col("_copy")).cast("long").alias(id_col), *keep)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), in_range + 1) if offsets else F.lit(0)
+    return fixed.select((offset + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1).cast("long").alias(id_col), *keep)
 
 
 def lookup_labels(df: DataFrame, source_col: str, label_col: str) -> DataFrame:

@@ -75,9 +75,8 @@ def _faults(table: str, rows: DataFrame, code: str, checks: list[tuple[str, str,
 
 
 def _labelled_benefits(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Benefit rows by codes and labels, without ids, equal ones counted."""
-    ids = ["plan_id", "cdt_code", "network_type_id", "service_type_id", *TERMS]
-    counted = tables["plan_benefit"].groupBy(*ids).agg(F.count(F.lit(1)).alias("rows"))
+    """Benefit rows by codes and labels, without ids; ``rows`` is 1 in each."""
+    counted = tables["plan_benefit"].withColumn("rows", F.lit(1).cast("long"))
     network = tables["network_type"].select("network_type_id", F.col("name").alias("network_type"))
     service = tables["service_type"].select("service_type_id", F.col("type").alias("service_type"))
     plans = tables["plan"].select("plan_id", F.col("code").alias("plan_code"))
