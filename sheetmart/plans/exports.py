@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetmart.operators.keys import assign_ids
 from sheetmart.plans.benefits import BENEFIT_NUMBERS, SHEET_HEADERS
 from sheetmart.plans.comparisons import TERMS
+from sheetmart.sources.tables import stage
 from sheetmart.sources.xlsx_writer import MAX_SHEET_ROWS, write_workbooks
 
 SHEET_NAMES = list(SHEET_HEADERS)
@@ -26,7 +27,7 @@ def carrier_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``carrier_id, carrier_name, sheet, values``: each different row of each carrier's eight sheets.
 
     Each plan and each benefit brings the rows of all sheets that it needs, and equal ones are merged
-    before they are shuffled; so the benefits are read once.
+    before they are shuffled.  Benefits are merged by their ids, which takes less than by their labels.
     """
     label = lambda table, column, name: tables[table].select(f"{table}_id", F.col(column).alias(name))
     plans = tables["plan"].join(label("carrier", "name", "carrier_name"), "carrier_id")
@@ -41,15 +42,15 @@ def carrier_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     benefits = stated.join(plans.select("plan_id", "carrier_id", "carrier_name", "plan_code", "plan_name"), "plan_id").join(procedures, "cdt_code")
     benefits = benefits.join(label("network_type", "name", "network_type"), "network_type_id").join(service, "service_type_id")
     flags = {c: F.when(F.col(c), "Yes").when(~F.col(c), "No") for c in ("annual_max_applies", "subject_to_deductible")}
+    own_rows = F.array(_sheet_row("Plan Benefit", notes=F.lit(None), **flags))
     of_benefits = F.array(
-        _sheet_row("Plan Benefit", notes=F.lit(None), **flags),
         _sheet_row("Network Type"),
         _sheet_row("Service Type"),
         _sheet_row("Service Type", service_type="own_type"),
         _sheet_row("Procedure", service_type="own_type"),
     )
-    rows = [df.select("carrier_id", "carrier_name", F.inline(needed)) for df, needed in ((named, of_plans), (benefits, of_benefits))]
-    return rows[0].unionByName(rows[1]).distinct()
+    rows = [df.select("carrier_id", "carrier_name", F.inline(r)) for df, r in ((named, of_plans), (benefits, of_benefits), (benefits, own_rows))]
+    return rows[0].unionByName(rows[1]).distinct().unionByName(rows[2])
 
 
 def export_carrier_workbooks(tables: Mapping[str, DataFrame], folder: str, scratch: str, max_rows: int = 100_000) -> DataFrame:
@@ -65,6 +66,8 @@ def export_carrier_workbooks(tables: Mapping[str, DataFrame], folder: str, scrat
     # One dense numbering over all carriers and sheets: a row's place in its sheet is its distance from the first.
     rows = assign_ids(carrier_rows(tables), "row", ["carrier_id", "sheet"], f"{scratch}/rows")
     sizes = rows.groupBy("carrier_id", "carrier_name", "sheet").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("row_count"))
+    # Once written, the sizes are known to be few, so that all rows needn't be shuffled to meet them.
+    sizes = stage(sizes, scratch, "sizes")
     placed = rows.join(sizes.select("carrier_id", "sheet", "first"), ["carrier_id", "sheet"])
     number = F.floor((F.col("row") - F.col("first")) / max_rows) + 1
     name = F.format_string("carrier-%d-%d.xlsx", "carrier_id", number)

@@ -48,5 +48,7 @@ def test_a_carrier_without_benefits_gets_empty_sheets(spark):
     report = exports.export_carrier_workbooks(built, f"{root}/files", root)
     counts = {r["sheet_name"]: r["row_count"] for r in report.collect()}
     assert counts == {s: int(s in ("Carrier", "Plan", "Plan Type", "Plan Category")) for s in model.SHEET_HEADERS}
+    # Rows of the benefit sheet differ already, so they are not merged again with those of the other sheets.
+    assert exports.carrier_rows(built)._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
     listed = wb.list_sheets(wb.scan_workbooks(spark, f"{root}/files"))
     assert {r["sheet_name"] for r in listed.collect()} == set(model.SHEET_HEADERS)
