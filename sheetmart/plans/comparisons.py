@@ -9,6 +9,8 @@ benefits, do not multiply the work.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +40,10 @@ def refresh_blockers(sheets: Mapping[str, DataFrame]) -> DataFrame:
     plans = model.plan_rows(sheets["plan_sheet"])
     for column, table in (("carrier_name", "carrier"), ("plan_type", "plan_type"), ("plan_category", "plan_category")):
         plans = known(plans, column, table)
-    benefits = model.benefit_rows(sheets["plan_benefit_sheet"])
+    checks = [(c, "overflow", overflows_decimal(c)) for c in model.BENEFIT_NUMBERS]
+    checks += [(c, "invalid_flag", ~is_valid_flag(c)) for c in ("annual_max_applies", "subject_to_deductible")]
+    # Benefits are many and nothing refers to them, so only those that fail a check are merged and matched.
+    benefits = model.benefit_rows(sheets["plan_benefit_sheet"]).where(reduce(or_, [bad for _, _, bad in checks]))
     benefits = keep_existing(benefits, q("cdt_code"), procedures, "cdt_code")
     benefits = keep_existing(benefits, q("plan_name"), plans, "plan_name")
     benefits = known(known(benefits, "network_type", "network_type"), "service_type", "service_type")
@@ -49,13 +54,7 @@ def refresh_blockers(sheets: Mapping[str, DataFrame]) -> DataFrame:
         _faults("procedure", procedures, "cdt_code", [("name", "null_name", q("name").isNull())]),
         _faults("plan", plans, "plan_code", [("name", "null_name", q("plan_name").isNull()), ("cost", "overflow", overflows_decimal("plan_cost"))]),
         repeated,
-        _faults(
-            "plan_benefit",
-            benefits,
-            "cdt_code",
-            [(c, "overflow", overflows_decimal(c)) for c in model.BENEFIT_NUMBERS]
-            + [(c, "invalid_flag", ~is_valid_flag(c)) for c in ("annual_max_applies", "subject_to_deductible")],
-        ),
+        _faults("plan_benefit", benefits, "cdt_code", checks),
     ]
     out = found[0]
     for part in found[1:]:
@@ -76,11 +75,11 @@ def _faults(table: str, rows: DataFrame, code: str, checks: list[tuple[str, str,
 
 def _labelled_benefits(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Benefit rows by codes and labels, without ids; ``rows`` is 1 in each."""
-    counted = tables["plan_benefit"].withColumn("rows", F.lit(1).cast("long"))
+    rows = tables["plan_benefit"].withColumn("rows", F.lit(1).cast("long"))
     network = tables["network_type"].select("network_type_id", F.col("name").alias("network_type"))
     service = tables["service_type"].select("service_type_id", F.col("type").alias("service_type"))
     plans = tables["plan"].select("plan_id", F.col("code").alias("plan_code"))
-    named = counted.join(plans, "plan_id").join(network, "network_type_id").join(service, "service_type_id")
+    named = rows.join(plans, "plan_id").join(network, "network_type_id").join(service, "service_type_id")
     return named.select("plan_code", "cdt_code", "network_type", "service_type", *TERMS, "rows")
 
 

@@ -55,6 +55,13 @@ def small_sheets(spark, plans, benefits, procedures=(("D1", "Exam", "Basic"), ("
     }
 
 
+def test_blockers_leave_out_sound_benefits_before_any_shuffle(spark):
+    report = comparisons.refresh_blockers(small_sheets(spark, [("P1", "Gold", 5.0)], [("Gold", "D1", "In", 1.0, "yes", None)]))
+    steps = report._jdf.queryExecution().optimizedPlan().toString().split("+- ")
+    sheet = next(i for i, step in enumerate(steps) if step.startswith("LogicalRDD") and "copay#" in step)
+    assert steps[sheet - 1].startswith("Filter") and "Infinity" in steps[sheet - 1]
+
+
 def test_blockers_tell_whether_a_refresh_fails(spark):
     plans = [("P1", "Gold", 1e9), ("P2", None, 5.0), ("P3", "Silver", 1.0), ("P3", "Silver", 2.0), (" P3 ", "Silver", 2.0), ("P4", "Gold", float("nan"))]
     benefits = [("Gold", "D1", "In", 1e8, "maybe", None), ("Gold", "D1", "In", 1e8, "maybe", "x"), ("Gold", "D9", "In", 1e8, "maybe", None), ("Lost", "D1", "In", 1e8, "yes", None)]
