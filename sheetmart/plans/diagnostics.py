@@ -8,10 +8,11 @@ large share of the rows is one record by the time it crosses a shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from sheetmart.functions.text import flag_value, strip_text
 from sheetmart.operators.clean import q
@@ -288,29 +289,38 @@ def flag_table(plan_benefit_sheet: DataFrame, columns: Sequence[str] = ("annual_
 # --------------------------------------------------------------------------- profiles
 
 
+def _exact_profile(df: DataFrame, table_name: str, field: StructField) -> DataFrame:
+    """The profile of one column, from its distinct values and how often each occurs."""
+    values = df.select(q(field.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    stripped = F.count_distinct(strip_text("value")) if isinstance(field.dataType, StringType) else F.lit(None)
+    return values.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count("value").cast("long").alias("distinct_count"),
+        stripped.cast("long").alias("distinct_stripped"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+
+
 def profile_columns(df: DataFrame, table_name: str, approx: bool = False, rsd: float = 0.015) -> DataFrame:
     """One row per column: rows, nulls and distinct non-null values (stripped too for text).
 
-    The exact profile computes every distinct count in one aggregation; the
-    approximate one uses HyperLogLog sketches, one pass with no shuffle of values.
+    The exact profile reads each column by itself, so that a task holds the values of one column
+    and not of all; the approximate one uses HyperLogLog sketches, one pass with no shuffle of values.
     ``rsd`` 0.015 gives 8,192 registers per column, a standard error near 1.2%, so
     a 5% error is more than four standard errors away; smaller values make every
     sketch, and the job, much larger.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
     fields = df.schema.fields
+    if not approx:
+        return reduce(DataFrame.unionByName, [_exact_profile(df, table_name, f) for f in fields])
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = q(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"_null{i}"))
-        if approx:
-            if isinstance(f.dataType, (DoubleType, FloatType)):
-                # The sketch hashes raw bits: make every NaN, and -0.0, one value as exact counts do.
-                c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
-        else:
-            aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-            if isinstance(f.dataType, StringType):
-                aggs.append(F.count_distinct(strip_text(c)).alias(f"_s{i}"))
+        if isinstance(f.dataType, (DoubleType, FloatType)):
+            # The sketch hashes raw bits: make every NaN, and -0.0, one value as exact counts do.
+            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
     stats = df.agg(*aggs)
     rows = []
     for i, f in enumerate(fields):
@@ -319,13 +329,8 @@ def profile_columns(df: DataFrame, table_name: str, approx: bool = False, rsd: f
             F.lit(f.name).alias("column_name"),
             F.col("_rows").cast("long").alias("row_count"),
             F.col(f"_null{i}").cast("long").alias("null_count"),
+            F.col(f"_d{i}").cast("long").alias("approx_distinct"),
         ]
-        if approx:
-            parts.append(F.col(f"_d{i}").cast("long").alias("approx_distinct"))
-        else:
-            parts.append(F.col(f"_d{i}").cast("long").alias("distinct_count"))
-            stripped = F.col(f"_s{i}").cast("long") if isinstance(f.dataType, StringType) else F.lit(None).cast("long")
-            parts.append(stripped.alias("distinct_stripped"))
         rows.append(F.struct(*parts))
     return stats.select(F.explode(F.array(*rows)).alias("_p")).select("_p.*")
 

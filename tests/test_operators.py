@@ -137,6 +137,20 @@ def test_approximate_profile_counts_nan_once_and_stays_close(spark, data_dir):
         assert abs(r.approx_distinct - exact[r.column_name]) <= 0.05 * exact[r.column_name]
 
 
+def test_exact_profile_keeps_the_values_of_one_column_in_a_task(spark, capsys):
+    from sheetmart.plans import diagnostics as diag
+
+    nan = float("nan")
+    df = spark.createDataFrame([(nan, "a "), (nan, "a"), (0.0, "\u00a0"), (-0.0, ""), (None, None), (1.5, "A")], "`x.y` double, value string")
+    expected = [("t", "x.y", 6, 1, 3, None), ("t", "value", 6, 1, 5, 3)]
+    found = diag.profile_columns(df, "t")
+    assert [tuple(r) for r in found.collect()] == expected
+    assert [tuple(r)[2:] for r in diag.profile_columns(df.limit(0), "t").collect()] == [(0, 0, 0, None), (0, 0, 0, 0)]
+    found.explain()
+    # An Expand node copies each row for every column and sums up all copies in one table.
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_same_rows_counts_copies_and_takes_nulls_as_equal(spark):
     frame = lambda *rows: spark.createDataFrame(rows, "`a.b` int, c string")
     left = frame((1, None), (1, None), (2, "x"))
