@@ -189,17 +189,20 @@ def benefit_terms_history(plan_benefit_sheet: DataFrame, tables: Mapping[str, Da
     sheet = plan_benefit_sheet.withColumn("notes", F.lit(None).cast("string"))
     typed = _benefits_by_plan_name(model.benefit_rows(sheet, ["updated_at"]), tables, ["updated_at"])
     key = ["plan_name", "cdt_code", "network_type"]
-    stated = typed.select(*key, *TERMS, "updated_at").distinct()
-
-    # All windows and the last aggregate share the partitioning of the first.  Rows without an
-    # instant come first, so they number one step before all others and end nothing.
-    instants = Window.partitionBy(*key).orderBy(F.col("updated_at").asc_nulls_first())
-    stated = stated.withColumn("step", F.dense_rank().over(instants))
-    following = Window.partitionBy(*key).orderBy("step").rangeBetween(1, 1)
-    stated = stated.withColumn("until", F.first("updated_at").over(following))
+    stated = typed.select(*key, *TERMS, "updated_at")
+
+    # All windows share the partitioning of the first, and repeated rows share their steps, so rows are
+    # sorted twice and never merged.  Steps count back from the latest instant.  Rows without an instant
+    # go only after the first window: dropped earlier, they would not be checked.
+    latest_first = Window.partitionBy(*key).orderBy(F.unix_micros("updated_at").desc_nulls_last())
+    later = latest_first.rangeBetween(Window.unboundedPreceding, -1)
+    stated = stated.withColumns({"step": F.dense_rank().over(latest_first), "until": F.min("updated_at").over(later)}).where("updated_at is not null")
     same = Window.partitionBy(*key, *TERMS).orderBy("step")
-    periods = stated.withColumn("period", F.col("step") - F.row_number().over(same)).groupBy(*key, *TERMS, "period")
-    found = periods.agg(F.min("updated_at").alias("valid_from"), F.max_by("until", "step").alias("valid_to")).where("valid_from is not null")
+    stated = stated.withColumns({"newer": F.lag("step").over(same), "older": F.lead("step").over(same)})
+    # The newest row of a period tells its end, its oldest row the start.
+    ends = F.when(F.col("newer").isNull() | (F.col("newer") < F.col("step") - 1), F.struct("until"))
+    stated = stated.withColumn("end", F.last(ends, ignorenulls=True).over(same))
+    found = stated.where("older is null or older > step + 1").select(*key, *TERMS, F.col("updated_at").alias("valid_from"), F.col("end.until").alias("valid_to"))
 
     plans = tables["plan"].select(F.col("code").alias("plan_code"), F.col("name").alias("plan_name"))
     return found.join(plans, "plan_name").select("plan_code", "cdt_code", "network_type", *TERMS, "valid_from", "valid_to")

@@ -114,6 +114,13 @@ def test_rows_that_agree_in_all_terms_are_no_conflict(spark):
     assert [tuple(r) for r in comparisons.benefit_conflicts(benefits, plan, network).collect()] == [("P1", "D1", "In", 4, 2)]
 
 
+def test_terms_history_merges_no_rows_after_its_windows(spark, data_dir, capsys):
+    runs.benefit_terms_history(spark, f"{data_dir}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    # The plan is printed from its last step to its first.  A task would hold its sorted rows and their groups at once.
+    assert "Aggregate" not in plan[: plan.rindex("Window")]
+
+
 def test_terms_end_when_others_are_stated_and_can_return(spark):
     _, root = runs.workspace(spark, "history")
     day = lambda n: dt.datetime(2026, 1, n)
